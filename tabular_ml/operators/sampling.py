@@ -6,7 +6,7 @@ and reruns, and a filter on them is a narrow transformation with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabular_ml.functions.keyed import keyed_uniform
@@ -30,3 +30,38 @@ def with_split(df: DataFrame, key: str = "customerID", train_fraction: float = 0
 def with_folds(df: DataFrame, key: str = "customerID", folds: int = 5, seed: int = 42,
                fold_col: str = "fold") -> DataFrame:
     return df.withColumn(fold_col, fold_of(F.col(key), folds, seed))
+
+
+def pick_smallest(df: DataFrame, u: str, key: str, k: int, buckets: int | None = None) -> Column:
+    """A boolean column marking exactly the ``k`` rows with the smallest (u, key).
+
+    ``u`` must be a uniform draw in [0, 1) (a keyed hash), which keeps its buckets balanced.
+    No global sort or single-task window is needed: rows are counted per bucket of u (a
+    bounded histogram), the bucket holding the k-th row is found, and only that bucket is
+    ranked to find the threshold (u, key).  Returns ``(u, key) <= threshold``.
+    """
+    if k <= 0:
+        return F.lit(False)
+    spark = df.sparkSession
+    if buckets is None:
+        n = df.count()
+        buckets = int(min(1 << 30, max(1024, n // 2000)))
+    bucket = F.floor(F.col(u) * F.lit(buckets)).cast("long")
+    hist = df.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n")).collect()
+    cum = 0
+    target, remaining = None, None
+    for row in sorted(hist, key=lambda r: r["_b"]):
+        if cum + row["_n"] >= k:
+            target, remaining = row["_b"], k - cum
+            break
+        cum += row["_n"]
+    if target is None:
+        return F.lit(True)
+    # Rank only the rows of the bucket that holds the k-th row (about n / buckets rows).
+    order = Window.partitionBy("_b").orderBy("_u", "_k")
+    edge = (df.select(bucket.alias("_b"), F.col(u).alias("_u"), F.col(key).alias("_k"))
+            .where(F.col("_b") == target)
+            .withColumn("_r", F.row_number().over(order))
+            .where(F.col("_r") == remaining).collect()[0])
+    tu, tk = edge["_u"], edge["_k"]
+    return (F.col(u) < F.lit(tu)) | ((F.col(u) == F.lit(tu)) & (F.col(key) <= F.lit(tk)))
