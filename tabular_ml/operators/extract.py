@@ -52,3 +52,11 @@ def conflicting_keys(df: DataFrame, key: str = "customerID", time: str = "extrac
     latest = df.join(flagged, [key, time], "left_semi")
     return (latest.groupBy(key, time, *values).agg(F.lit(1).alias("_one"))
             .groupBy(key, time).agg(F.count(F.lit(1)).alias("versions")))
+
+
+def unique_rows(df: DataFrame, key: str = "customerID") -> DataFrame:
+    """One row per key whose rows are all equal (exact repeats count once); other keys are left out."""
+    values = [c for c in df.columns if c != key]
+    agg = df.groupBy(key).agg(F.max(F.struct(*values)).alias("_hi"), F.min(F.struct(*values)).alias("_lo"))
+    return agg.where(F.col("_hi").eqNullSafe(F.col("_lo"))).select(
+        *[F.col(key) if c == key else F.col(f"_hi.{c}").alias(c) for c in df.columns])

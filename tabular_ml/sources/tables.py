@@ -37,8 +37,8 @@ UPDATES_SCHEMA = T.StructType(
         T.StructField("update_id", T.LongType()),
         T.StructField("customerID", T.StringType()),
         T.StructField("op", T.StringType()),
-        T.StructField("event_time", T.TimestampType()),
-        T.StructField("ingest_time", T.TimestampType()),
+        T.StructField("event_time", T.TimestampNTZType()),
+        T.StructField("ingest_time", T.TimestampNTZType()),
     ]
     + [f for f in CHURN_SCHEMA.fields if f.name != "customerID"]
 )
