@@ -103,3 +103,7 @@ def run_score_updates(spark: SparkSession, unit: PipelineModel, source: str, out
     scored = score_rows(unit, upserts, keep=["update_id", "customerID", "event_time"]).drop("prediction")
     append_to_file_sink(scored, out_path, checkpoint)
     return spark.read.parquet(out_path)
+
+
+# Reference SQL (DuckDB): every distinct message of the feed.
+DEDUPE_UPDATES_SQL = "SELECT DISTINCT * FROM churn_updates"
