@@ -88,3 +88,21 @@ SELECT file_name, line_no, line, reason FROM k WHERE reason IS NOT NULL"""
 WRITE_CHURN_CSV_SQL = "WITH cur AS (" + CURRENT_CHURN_EXTRACT_SQL + """)
 SELECT customerID, gender, SeniorCitizen, tenure, PhoneService, InternetService, MonthlyCharges, TotalCharges, Churn
 FROM cur"""
+
+INFER_CHURN_CSV_SCHEMA_SQL = _PARSE_SQL + r""",
+nine AS (SELECT f FROM s WHERE len(f) = 9),
+cells AS (SELECT unnest(range(0, 9)) AS position, unnest(f) AS v FROM nine),
+agg AS (SELECT position,
+  count(*) FILTER (WHERE v = '') AS empty_fields,
+  count(*) FILTER (WHERE v <> '') AS filled,
+  count(*) FILTER (WHERE v <> '' AND NOT (regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL)) AS not_int,
+  count(*) FILTER (WHERE v <> '' AND NOT (regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL)) AS not_bigint,
+  count(*) FILTER (WHERE v <> '' AND NOT (regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') OR v = 'NaN')) AS not_double
+  FROM cells GROUP BY position)
+SELECT CAST(position AS INTEGER) AS position,
+  ['customerID', 'gender', 'SeniorCitizen', 'tenure', 'PhoneService', 'InternetService', 'MonthlyCharges',
+   'TotalCharges', 'Churn'][position + 1] AS name,
+  CASE WHEN filled = 0 THEN 'string' WHEN not_int = 0 THEN 'int' WHEN not_bigint = 0 THEN 'bigint'
+       WHEN not_double = 0 THEN 'double' ELSE 'string' END AS inferred_type,
+  empty_fields
+FROM agg"""
