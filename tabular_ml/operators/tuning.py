@@ -51,10 +51,18 @@ def _scored(model, df: DataFrame, tags: dict) -> DataFrame:
         positive_probability("probability").alias("score"), F.col("label"))
 
 
+def auto_parallelism(train: DataFrame, cap: int = 8) -> int:
+    """Fits to run at once: enough to fill the cores when each fit has few partitions."""
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, train.rdd.getNumPartitions())
+    return max(2, min(cap, cores // parts))
+
+
 def cross_validated_scores(train: DataFrame, cands: list[Candidate], fold_col: str = "fold",
-                           folds: int = 5, parallelism: int = 4, seed: int = 42) -> DataFrame:
+                           folds: int = 5, parallelism: int | None = None, seed: int = 42) -> DataFrame:
     """Per (family, value, fold): n_fit, n_eval and the exact AUC of the fold's held-out scores."""
     jobs = [(c, k) for c in cands for k in range(folds)]
+    parallelism = parallelism or auto_parallelism(train)
 
     def fit(job):
         c, k = job
@@ -76,7 +84,7 @@ def cross_validated_scores(train: DataFrame, cands: list[Candidate], fold_col: s
 
 
 def grid_search(train: DataFrame, families: list[str] | None = None, fold_col: str = "fold",
-                folds: int = 5, parallelism: int = 4, seed: int = 42) -> DataFrame:
+                folds: int = 5, parallelism: int | None = None, seed: int = 42) -> DataFrame:
     """(family, param, value, cv_auc): the mean fold AUC of every candidate."""
     cands = candidates(families)
     per_fold = cross_validated_scores(train, cands, fold_col, folds, parallelism, seed)

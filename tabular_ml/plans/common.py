@@ -48,11 +48,19 @@ class Prepared:
         self.encoded.unpersist()
 
 
-def prepare(rows: DataFrame, encoding: Encoding | None = None, persist: bool = True) -> Prepared:
+# Rows per partition of the cached training table.  Iterative fits run one small job per
+# iteration, so partitions far below this size only add task overhead; far above it they
+# would not fit executor memory.  A 30-slot dense vector row takes roughly 300 bytes.
+ROWS_PER_PARTITION = 400_000
+
+
+def prepare(rows: DataFrame, encoding: Encoding | None = None, persist: bool = True,
+            rows_per_partition: int = ROWS_PER_PARTITION) -> Prepared:
     """Encode ``rows`` (fitting the encoding on them unless one is given) and add part and fold.
 
-    The encoded table is persisted because fitting and tuning read it many times; call
-    ``release`` when done.
+    The encoded table is persisted because fitting and tuning read it many times; its
+    partitions are then sized by row count (narrowing only, no shuffle).  Call ``release``
+    when done.
     """
     enc = encoding or fit_encoding(rows)
     encoded = (enc.transform(rows)
@@ -61,6 +69,13 @@ def prepare(rows: DataFrame, encoding: Encoding | None = None, persist: bool = T
                        fold_of(F.col("customerID")).alias("fold")))
     if persist:
         encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+        n = encoded.count()
+        target = max(1, -(-n // rows_per_partition))
+        if target < encoded.rdd.getNumPartitions():
+            narrowed = encoded.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
+            narrowed.count()
+            encoded.unpersist()
+            encoded = narrowed
     return Prepared(rows, enc, encoded)
 
 

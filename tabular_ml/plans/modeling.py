@@ -101,7 +101,7 @@ def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def cross_validated_auc(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+def cross_validated_auc(spark: SparkSession, data_dir: str, parallelism: int | None = None) -> DataFrame:
     """Per fold: rows fitted on, rows evaluated and the AUC of the default logistic model."""
     prep = prepare_customers(spark, data_dir)
     try:
@@ -121,7 +121,7 @@ def _grid(spark: SparkSession, prep: Prepared, families: list[str], parallelism:
     return run_grid_search(prep.train(), families, parallelism=parallelism).collect()
 
 
-def grid_search(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+def grid_search(spark: SparkSession, data_dir: str, parallelism: int | None = None) -> DataFrame:
     """Mean five-fold validation AUC of every candidate of the four families."""
     prep = prepare_customers(spark, data_dir)
     try:
@@ -135,7 +135,7 @@ def _refit(prep: Prepared, family: str, param: str, value: float):
     return Candidate(family, param, value).estimator().fit(prep.train())
 
 
-def best_model(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+def best_model(spark: SparkSession, data_dir: str, parallelism: int | None = None) -> DataFrame:
     """Each family's winning candidate refitted on all training rows, with its effective settings."""
     prep = prepare_customers(spark, data_dir)
     try:
@@ -151,7 +151,7 @@ def best_model(spark: SparkSession, data_dir: str, parallelism: int = 4) -> Data
 
 
 def compare_families(spark: SparkSession, prep: Prepared, families: list[str],
-                     parallelism: int = 4) -> list[tuple]:
+                     parallelism: int | None = None) -> list[tuple]:
     """(family, param, best_value, cv_auc, test_auc, settings) for each family."""
     winners = pick_winners(_grid(spark, prep, families, parallelism))
     out = []
@@ -170,7 +170,7 @@ COMPARISON_SCHEMA = T.StructType([
 
 
 def tune_and_compare_models(spark: SparkSession, data_dir: str, report_dir: str | None = None,
-                            parallelism: int = 4) -> DataFrame:
+                            parallelism: int | None = None) -> DataFrame:
     """Tune the four families by five-fold CV, refit each winner and report its test AUC.
 
     The report, with each winner's effective settings, is stored under ``report_dir``.
@@ -186,7 +186,7 @@ def tune_and_compare_models(spark: SparkSession, data_dir: str, report_dir: str
     return report.drop("settings")
 
 
-def _tune_one(spark: SparkSession, data_dir: str, family: str, parallelism: int = 4) -> DataFrame:
+def _tune_one(spark: SparkSession, data_dir: str, family: str, parallelism: int | None = None) -> DataFrame:
     prep = prepare_customers(spark, data_dir)
     try:
         grid = [r for r in _grid(spark, prep, [family], parallelism)]

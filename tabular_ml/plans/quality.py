@@ -149,8 +149,9 @@ def rule_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC of the known risk rules' churn probability on the labelled customers: a ceiling."""
     scored = _rule_rows(spark, data_dir).withColumn("score", rule_score(F.col("r"), F.col("s"), F.col("f")))
     auc = exact_auc(scored, "score", "label").collect()
-    rows = scored.count()
+    # Every kept row has a 0/1 label and a score, so the AUC's class counts add up to the rows.
     pos = auc[0]["positives"] if auc else 0
+    rows = pos + (auc[0]["negatives"] if auc else 0)
     return spark.createDataFrame([(rows, pos, auc[0]["auc"] if auc else None)],
                                  "rows bigint, positives bigint, auc double")
 
