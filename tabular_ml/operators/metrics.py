@@ -49,24 +49,33 @@ def _quantile_cuts(spark: SparkSession, counts: DataFrame, by: list[str], bucket
     """Sorted cut points per group, computed once and held as a small literal table."""
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.groupBy(*by).agg(
-        F.percentile_approx("_s", probs, 10 * buckets).alias("_bounds"))
+        F.percentile_approx("_s", probs, min(10 * buckets, 1 << 20)).alias("_bounds"))
     rows = cuts.collect()  # one array of at most buckets - 1 doubles per group
     schema = T.StructType([f for f in cuts.schema.fields])
     return spark.createDataFrame(rows, schema)
 
 
+# Distinct scores per range of the exact AUC: each range is sorted by one task.
+DISTINCT_PER_RANGE = 1_000_000
+MAX_RANGES = 1 << 15
+
+
 def exact_auc(df: DataFrame, score: str, label: str, by: list[str] | tuple = (),
-              buckets: int = 256) -> DataFrame:
+              buckets: int | None = None) -> DataFrame:
     """Exact ROC AUC of ``score`` against a 0/1 ``label`` per group of ``by``.
 
     Returns (by..., positives, negatives, auc).  Rows with a null score or a label other than
-    0 or 1 are ignored.  The result holds one row per group and is computed eagerly, so the
-    distinct-score table it caches is released before returning.
+    0 or 1 are ignored.  The number of score ranges grows with the distinct scores (about
+    ``DISTINCT_PER_RANGE`` per range, at least 256).  The result holds one row per group and
+    is computed eagerly, so the distinct-score table it caches is released before returning.
     """
     by = list(by)
     spark = df.sparkSession
     counts = _score_counts(df, score, label, by).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if buckets is None:
+            distinct = counts.count()
+            buckets = int(min(MAX_RANGES, max(256, -(-distinct // DISTINCT_PER_RANGE))))
         cuts = _quantile_cuts(spark, counts, by, buckets)
         if by:
             ranged = counts.join(F.broadcast(cuts), by)

@@ -32,31 +32,37 @@ def with_folds(df: DataFrame, key: str = "customerID", folds: int = 5, seed: int
     return df.withColumn(fold_col, fold_of(F.col(key), folds, seed))
 
 
+# Bucket count bounds for the exact-k pick: enough buckets that the one ranked bucket stays
+# small (about 2,000 rows), few enough that the histogram stays a bounded table.
+_MIN_BUCKETS = 1024
+_MAX_BUCKETS = 1 << 22
+_ROWS_PER_BUCKET = 2000
+
+
 def pick_smallest(df: DataFrame, u: str, key: str, k: int, buckets: int | None = None) -> Column:
     """A boolean column marking exactly the ``k`` rows with the smallest (u, key).
 
     ``u`` must be a uniform draw in [0, 1) (a keyed hash), which keeps its buckets balanced.
-    No global sort or single-task window is needed: rows are counted per bucket of u (a
-    bounded histogram), the bucket holding the k-th row is found, and only that bucket is
-    ranked to find the threshold (u, key).  Returns ``(u, key) <= threshold``.
+    No global sort is needed: rows are counted per bucket of u (a histogram of at most a few
+    million rows), a running count over that histogram finds the bucket holding the k-th row,
+    and only that bucket's rows are ranked to find the threshold (u, key).  Only the bucket
+    number and the threshold reach the driver.  Returns ``(u, key) <= threshold``.
     """
     if k <= 0:
         return F.lit(False)
-    spark = df.sparkSession
     if buckets is None:
         n = df.count()
-        buckets = int(min(1 << 30, max(1024, n // 2000)))
+        buckets = int(min(_MAX_BUCKETS, max(_MIN_BUCKETS, n // _ROWS_PER_BUCKET)))
     bucket = F.floor(F.col(u) * F.lit(buckets)).cast("long")
-    hist = df.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n")).collect()
-    cum = 0
-    target, remaining = None, None
-    for row in sorted(hist, key=lambda r: r["_b"]):
-        if cum + row["_n"] >= k:
-            target, remaining = row["_b"], k - cum
-            break
-        cum += row["_n"]
-    if target is None:
+    hist = df.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
+    # One ordered pass over the histogram (bounded by ``buckets`` rows).
+    upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    found = (hist.withColumn("_cum", F.sum("_n").over(upto))
+             .where((F.col("_cum") >= k) & (F.col("_cum") - F.col("_n") < k))
+             .select("_b", (F.lit(k) - (F.col("_cum") - F.col("_n"))).alias("_r")).collect())
+    if not found:
         return F.lit(True)
+    target, remaining = found[0]["_b"], found[0]["_r"]
     # Rank only the rows of the bucket that holds the k-th row (about n / buckets rows).
     order = Window.partitionBy("_b").orderBy("_u", "_k")
     edge = (df.select(bucket.alias("_b"), F.col(u).alias("_u"), F.col(key).alias("_k"))

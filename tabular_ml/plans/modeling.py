@@ -29,7 +29,8 @@ def baseline_auc_frame(spark: SparkSession, prep: Prepared) -> DataFrame:
     model = make_estimator("logistic_regression").fit(train)
     scored = model.transform(test).select(positive_probability("probability").alias("score"), "label")
     auc = exact_auc(scored, "score", "label").collect()
-    n_train, n_test = train.count(), test.count()
+    sizes = {r["part"]: r["n"] for r in prep.encoded.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_train, n_test = sizes.get("train", 0), sizes.get("test", 0)
     value = auc[0]["auc"] if auc else None
     return spark.createDataFrame([("logistic_regression", n_train, n_test, value)],
                                  "model string, n_train bigint, n_test bigint, auc double")
