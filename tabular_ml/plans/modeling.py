@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from tabular_ml.operators.metrics import exact_auc
 from tabular_ml.operators.models import (FAMILIES, effective_settings, make_estimator,
                                          positive_probability)
-from tabular_ml.operators.tuning import (GRIDS, Candidate, cross_validated_scores,
+from tabular_ml.operators.tuning import (Candidate, cross_validated_scores,
                                          grid_search as run_grid_search, pick_winners)
 from tabular_ml.plans.common import Prepared, prepare_customers
 from tabular_ml.session import new_work_dir
@@ -169,6 +169,9 @@ COMPARISON_SCHEMA = T.StructType([
     T.StructField("best_value", T.DoubleType()), T.StructField("cv_auc", T.DoubleType()),
     T.StructField("test_auc", T.DoubleType())])
 
+# The stored comparison report adds each winner's effective settings as text.
+REPORT_SCHEMA = T.StructType(COMPARISON_SCHEMA.fields + [T.StructField("settings", T.StringType())])
+
 
 def tune_and_compare_models(spark: SparkSession, data_dir: str, report_dir: str | None = None,
                             parallelism: int | None = None) -> DataFrame:
@@ -181,8 +184,7 @@ def tune_and_compare_models(spark: SparkSession, data_dir: str, report_dir: str
         rows = compare_families(spark, prep, FAMILIES, parallelism)
     finally:
         prep.release()
-    report = spark.createDataFrame(
-        rows, COMPARISON_SCHEMA.add(T.StructField("settings", T.StringType())))
+    report = spark.createDataFrame(rows, REPORT_SCHEMA)
     write_report(report, report_dir or new_work_dir(spark, "comparison"), "model_comparison")
     return report.drop("settings")
 

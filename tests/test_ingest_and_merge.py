@@ -5,8 +5,6 @@ from __future__ import annotations
 import math
 import os
 
-from pyspark.sql import functions as F
-
 from tabular_ml.operators.merge import merge_feed
 from tabular_ml.sources.csv_io import read_churn_csv, write_churn_csv_files
 from tabular_ml.sources.csv_lines import HEADER, inferred_types, parse_lines

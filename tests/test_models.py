@@ -103,3 +103,20 @@ def test_generated_table_matches_its_published_counts(spark, data_root):
     first = df.where(F.col("customerID") == "CUST00001").collect()[0]
     assert (first["gender"], first["tenure"], first["MonthlyCharges"], first["TotalCharges"], first["Churn"]) == \
         ("Male", 9, 79.77, 747.63, "Yes")
+
+
+def test_resumed_comparison_equals_an_uninterrupted_run(spark, data_root, scratch):
+    from tabular_ml.plans import workflow
+    data_dir = f"{data_root}/sf0.001"
+    state = f"{scratch}/state"
+    first = workflow.resume_model_comparison(spark, data_dir, state, families=["logistic_regression", "decision_tree"])
+    assert sorted(r["family"] for r in first.collect()) == ["decision_tree", "logistic_regression"]
+    stored = spark.read.parquet(f"{state}/families").where("family = 'decision_tree'").collect()
+    resumed = {r["family"]: r for r in workflow.resume_model_comparison(spark, data_dir, state).collect()}
+    assert set(resumed) == {"logistic_regression", "decision_tree", "random_forest", "boosted_trees"}
+    assert resumed["decision_tree"]["cv_auc"] == stored[0]["cv_auc"]
+    full = {r["family"]: r for r in modeling.tune_and_compare_models(spark, data_dir, f"{scratch}/reports").collect()}
+    for family, row in full.items():
+        assert row["best_value"] == resumed[family]["best_value"]
+        assert row["test_auc"] == pytest.approx(resumed[family]["test_auc"], abs=1e-12)
+    assert len(modeling.COMPARISON_SCHEMA.fields) == 5
