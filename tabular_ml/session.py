@@ -31,3 +31,34 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder under the work root that no earlier run has used."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Target bytes per shuffle partition and per input split: large enough to amortize task
+# overhead, small enough to sort and aggregate within one executor core's memory share.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Runtime SQL settings for jobs reading about ``input_bytes`` of Parquet.
+
+    Shuffle partitions follow the data size (AQE then merges the small ones), skewed join
+    partitions are split, and the change-feed de-duplication state lives in RocksDB on local
+    disk instead of the executor heap.
+    """
+    partitions = max(200, -(-int(input_bytes) // partition_bytes) * 2)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
+def apply_scale_settings(spark: SparkSession, input_bytes: int) -> None:
+    """Set ``scale_settings`` on the session (all are runtime SQL settings)."""
+    for key, value in scale_settings(input_bytes).items():
+        spark.conf.set(key, value)

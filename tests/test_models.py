@@ -120,3 +120,18 @@ def test_resumed_comparison_equals_an_uninterrupted_run(spark, data_root, scratc
         assert row["best_value"] == resumed[family]["best_value"]
         assert row["test_auc"] == pytest.approx(resumed[family]["test_auc"], abs=1e-12)
     assert len(modeling.COMPARISON_SCHEMA.fields) == 5
+
+
+def test_approximate_jobs_stay_within_their_bounds(spark, sf001):
+    from tabular_ml.plans import quality, selection
+    exact = {r["feature"]: r["auc"] for r in quality.roc_auc(spark, sf001).collect()}
+    binned = {r["feature"]: r["auc"] for r in quality.approx_binned_auc(spark, sf001).collect()}
+    assert set(exact) == set(binned)
+    for name, value in exact.items():
+        assert abs(binned[name] - value) <= 0.002
+    prep = prepare_customers(spark, sf001, persist=False)
+    distinct = (prep.encoded.select(F.posexplode(vector_to_array("features")).alias("slot", "v"))
+                .groupBy("slot").agg(F.countDistinct("v").alias("n")).collect())
+    estimates = {r["slot"]: r["approx_distinct"] for r in selection.approx_slot_cardinality(spark, sf001).collect()}
+    for r in distinct:
+        assert abs(estimates[r["slot"]] - r["n"]) <= 0.05 * r["n"]
