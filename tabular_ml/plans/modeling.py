@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,14 +155,26 @@ def best_model(spark: SparkSession, data_dir: str, parallelism: int | None = Non
 
 def compare_families(spark: SparkSession, prep: Prepared, families: list[str],
                      parallelism: int | None = None) -> list[tuple]:
-    """(family, param, best_value, cv_auc, test_auc, settings) for each family."""
+    """(family, param, best_value, cv_auc, test_auc, settings) for each family.
+
+    The winners are refitted concurrently and their test scores evaluated in one grouped
+    exact-AUC job.
+    """
     winners = pick_winners(_grid(spark, prep, families, parallelism))
+    with ThreadPoolExecutor(max_workers=max(1, len(families))) as pool:
+        models = list(pool.map(lambda f: _refit(prep, f, winners[f][0], winners[f][1]), families))
+    test = prep.test()
+    scored = None
+    for family, model in zip(families, models):
+        part = model.transform(test).select(F.lit(family).alias("family"),
+                                            positive_probability("probability").alias("score"), "label")
+        scored = part if scored is None else scored.unionByName(part)
+    aucs = {r["family"]: r["auc"] for r in exact_auc(scored, "score", "label", ["family"]).collect()}
     out = []
-    for family in families:
+    for family, model in zip(families, models):
         param, value, cv = winners[family]
-        model = _refit(prep, family, param, value)
         settings = "; ".join(f"{k}={v}" for k, v in effective_settings(model, family))
-        out.append((family, param, float(value), cv, _held_out_auc(model, prep.test()), settings))
+        out.append((family, param, float(value), cv, aucs.get(family), settings))
     return out
 
 

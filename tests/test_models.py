@@ -135,3 +135,20 @@ def test_approximate_jobs_stay_within_their_bounds(spark, sf001):
     estimates = {r["slot"]: r["approx_distinct"] for r in selection.approx_slot_cardinality(spark, sf001).collect()}
     for r in distinct:
         assert abs(estimates[r["slot"]] - r["n"]) <= 0.05 * r["n"]
+
+
+def test_chi_square_agrees_with_spark_chi_square_test(spark, sf001):
+    from pyspark.ml.stat import ChiSquareTest
+    from tabular_ml.operators.selection import chi_square
+    prep = prepare_customers(spark, sf001)
+    try:
+        ours = {r["slot"]: r for r in chi_square(prep.encoded).collect()}
+        theirs = ChiSquareTest.test(prep.encoded, "features", "label", flatten=True).collect()
+    finally:
+        prep.release()
+    assert len(theirs) == len(ours)
+    for r in theirs:
+        mine = ours[r["featureIndex"]]
+        assert mine["dof"] == r["degreesOfFreedom"]
+        assert mine["statistic"] == pytest.approx(r["statistic"], rel=1e-9, abs=1e-9)
+        assert mine["p_value"] == pytest.approx(r["pValue"], abs=1e-9)
