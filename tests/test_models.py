@@ -152,3 +152,41 @@ def test_chi_square_agrees_with_spark_chi_square_test(spark, sf001):
         assert mine["dof"] == r["degreesOfFreedom"]
         assert mine["statistic"] == pytest.approx(r["statistic"], rel=1e-9, abs=1e-9)
         assert mine["p_value"] == pytest.approx(r["pValue"], abs=1e-9)
+
+
+def _risk_table(spark, data_dir):
+    """Labelled customers with one binary feature, the short-tenure high-charge rule."""
+    from pyspark.ml.functions import array_to_vector
+    from tabular_ml.operators.sampling import split_part
+    from tabular_ml.plans.common import labelled_customers
+    rows = labelled_customers(spark, data_dir)
+    risk = ((F.col("tenure") < 12) & (F.col("MonthlyCharges") > 70)).cast("double")
+    return rows.select("customerID", "label", risk.alias("risk"),
+                       array_to_vector(F.array(risk)).alias("features"),
+                       split_part(F.col("customerID")).alias("part"))
+
+
+def test_models_on_one_binary_feature_give_closed_form_rates(spark, sf001):
+    import math
+    table = _risk_table(spark, sf001).where("part = 'train'").cache()
+    rates = {r["risk"]: r["rate"] for r in table.groupBy("risk").agg(F.avg("label").alias("rate")).collect()}
+    assert rates[1.0] > 0.5 > rates[0.0]
+    fits = {
+        "logistic_regression": make_estimator("logistic_regression", tol=1e-12, maxIter=1000),
+        "decision_tree": make_estimator("decision_tree", maxDepth=1),
+        "random_forest": make_estimator("random_forest", maxDepth=1, bootstrap=False,
+                                        featureSubsetStrategy="all"),
+        "boosted_trees": make_estimator("boosted_trees", maxIter=1, maxDepth=1),
+    }
+    for family, est in fits.items():
+        got = {r["risk"]: r["p"] for r in est.fit(table).transform(table)
+               .select("risk", positive_probability().alias("p")).distinct().collect()}
+        for risk, rate in rates.items():
+            if family == "boosted_trees":
+                expected = 1 / (1 + math.exp(-2 * (2 * rate - 1)))
+            else:
+                expected = rate
+            # Trees give the exact leaf rates; L-BFGS stops within about 1e-8 of the optimum.
+            tolerance = 1e-7 if family == "logistic_regression" else 1e-12
+            assert got[risk] == pytest.approx(expected, abs=tolerance), family
+    table.unpersist()
