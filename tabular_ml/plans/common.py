@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabular_ml.operators.encoding import Encoding, as_array, fit_encoding
 from tabular_ml.operators.extract import current_rows
 from tabular_ml.operators.sampling import fold_of, split_part
+from tabular_ml.session import new_work_dir
 from tabular_ml.sources.tables import read_table
 
 
@@ -58,9 +59,10 @@ def prepare(rows: DataFrame, encoding: Encoding | None = None, persist: bool = T
             rows_per_partition: int = ROWS_PER_PARTITION) -> Prepared:
     """Encode ``rows`` (fitting the encoding on them unless one is given) and add part and fold.
 
-    The encoded table is persisted because fitting and tuning read it many times; its
-    partitions are then sized by row count (narrowing only, no shuffle).  Call ``release``
-    when done.
+    Fitting and tuning read the encoded table many times, so it is written once as a table
+    in the shared work folder (cutting its lineage: a lost executor re-reads those files
+    instead of re-running the extract aggregation), its partitions are sized by row count
+    (narrowing only, no shuffle), and it is cached.  Call ``release`` when done.
     """
     enc = encoding or fit_encoding(rows)
     encoded = (enc.transform(rows)
@@ -68,14 +70,16 @@ def prepare(rows: DataFrame, encoding: Encoding | None = None, persist: bool = T
                        split_part(F.col("customerID")).alias("part"),
                        fold_of(F.col("customerID")).alias("fold")))
     if persist:
-        encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+        spark = rows.sparkSession
+        path = new_work_dir(spark, "encoded")
+        encoded.write.parquet(path)
+        encoded = spark.read.parquet(path)
         n = encoded.count()
         target = max(1, -(-n // rows_per_partition))
         if target < encoded.rdd.getNumPartitions():
-            narrowed = encoded.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
-            narrowed.count()
-            encoded.unpersist()
-            encoded = narrowed
+            encoded = encoded.coalesce(target)
+        encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+        encoded.count()
     return Prepared(rows, enc, encoded)
 
 
