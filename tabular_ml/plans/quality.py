@@ -166,6 +166,20 @@ def rule_group_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("churners") / F.col("customers")).alias("churn_rate")))
 
 
+def segment_churn_rates(spark: SparkSession, data_dir: str, band_months: int = 12) -> DataFrame:
+    """Churn rate of current customers per internet service (as stored) and tenure band.
+
+    Rows with a usable label ('Yes' or 'No') count; the band is the tenure's whole number of
+    ``band_months`` periods (null tenure is its own band).  One aggregation over the extract.
+    """
+    cur = current_rows(read_table(spark, data_dir, "churn_records")).where(F.col("Churn").isin("Yes", "No"))
+    band = F.floor(F.col("tenure") / F.lit(band_months)).cast("int")
+    return (cur.groupBy("InternetService", band.alias("tenure_band"))
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.sum((F.col("Churn") == "Yes").cast("long")).alias("churners"))
+            .withColumn("churn_rate", F.col("churners") / F.col("customers")))
+
+
 SCORE_FEATURES = ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges"]
 
 
@@ -281,3 +295,10 @@ v AS (
   UNION ALL SELECT customerID, extracted_at, 'TotalCharges', CASE WHEN isnan(TotalCharges) THEN 'NaN' ELSE CAST(TotalCharges AS VARCHAR) END FROM d WHERE TotalCharges IS NOT NULL AND (isnan(TotalCharges) OR TotalCharges < 0)
   UNION ALL SELECT customerID, extracted_at, 'Churn', Churn FROM d WHERE Churn IS NULL OR Churn NOT IN ('Yes', 'No'))
 SELECT * FROM v"""
+
+SEGMENT_CHURN_RATES_SQL = "WITH cur AS (" + CURRENT_CHURN_EXTRACT_SQL + """)
+SELECT InternetService, CAST(floor(tenure / 12) AS INTEGER) AS tenure_band, count(*) AS customers,
+       CAST(sum(CASE WHEN Churn = 'Yes' THEN 1 ELSE 0 END) AS BIGINT) AS churners,
+       sum(CASE WHEN Churn = 'Yes' THEN 1 ELSE 0 END) / count(*) AS churn_rate
+FROM cur WHERE Churn IN ('Yes', 'No')
+GROUP BY InternetService, CAST(floor(tenure / 12) AS INTEGER)"""
