@@ -132,3 +132,22 @@ def test_csv_stream_ingests_each_file_once(spark, scratch):
     assert rows == [("d1/a.csv", 2, "CUST1"), ("d1/b.csv", 2, "CUST2")]
     bad = [(r["file_name"], r["line_no"], r["reason"]) for r in ingest.quarantine().collect()]
     assert bad == [("d1/a.csv", 3, "field_count")]
+
+
+def test_as_of_keeps_the_extraction_known_at_that_instant(spark, scratch):
+    import datetime as dt
+    from tabular_ml.plans.merge import customers_as_of
+    records = spark.createDataFrame(
+        [("A", "Male", 0, 1, "Yes", "DSL", 50.0, 50.0, "No", dt.datetime(2025, 3, 1)),
+         ("A", "Male", 0, 9, "Yes", "DSL", 50.0, 450.0, "No", dt.datetime(2025, 8, 1)),   # extracted after T
+         ("B", "Male", 0, 2, "Yes", "DSL", 50.0, 100.0, "No", dt.datetime(2025, 3, 1))],
+        "customerID string, gender string, SeniorCitizen int, tenure int, PhoneService string, "
+        "InternetService string, MonthlyCharges double, TotalCharges double, Churn string, extracted_at timestamp_ntz")
+    updates = _updates(spark, [
+        _u(1, "B", "upsert", dt.datetime(2025, 5, 1), dt.datetime(2025, 7, 2), tenure=5),  # arrived after T
+        _u(2, "B", "delete", dt.datetime(2025, 8, 1), dt.datetime(2025, 8, 1)),           # happens after T
+    ])
+    records.write.parquet(f"{scratch}/churn_records.parquet")
+    updates.write.parquet(f"{scratch}/churn_updates.parquet")
+    out = {r["customerID"]: r["tenure"] for r in customers_as_of(spark, scratch).collect()}
+    assert out == {"A": 1, "B": 2}
