@@ -151,3 +151,62 @@ def test_as_of_keeps_the_extraction_known_at_that_instant(spark, scratch):
     updates.write.parquet(f"{scratch}/churn_updates.parquet")
     out = {r["customerID"]: r["tenure"] for r in customers_as_of(spark, scratch).collect()}
     assert out == {"A": 1, "B": 2}
+
+
+def _parse_in_python(line):
+    """The delivered-line rules written out plainly, one line at a time."""
+    import re
+    text = line[:-1] if line.endswith("\r") else line
+    text = text[1:] if text.startswith("﻿") else text
+    if text == "" or text == HEADER:
+        return ("skip", None, None)
+    fields = [f[1:-1] if len(f) >= 2 and f.startswith('"') and f.endswith('"') else f for f in text.split(",")]
+    if len(fields) != 9:
+        return ("bad", "field_count", None)
+    if fields[0] == "":
+        return ("bad", "missing_key", None)
+    def int_ok(v):
+        return v == "" or (re.fullmatch(r"[+-]?[0-9]+", v) is not None and -2**31 <= int(v) < 2**31)
+    def dec_ok(v):
+        return v in ("", " ", "NaN") or re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", v) is not None
+    if not (int_ok(fields[2]) and int_ok(fields[3]) and dec_ok(fields[6]) and dec_ok(fields[7])):
+        return ("bad", "bad_number", None)
+    def num(v, kind):
+        if v in ("", " "):
+            return None
+        return "NaN" if v == "NaN" else kind(v)
+    typed = (fields[0], fields[1] or None, None if fields[2] == "" else int(fields[2]),
+             None if fields[3] == "" else int(fields[3]), fields[4] or None, fields[5] or None,
+             num(fields[6], float), num(fields[7], float), fields[8] or None)
+    return ("good", None, typed)
+
+
+def test_parser_matches_a_plain_python_parse(spark):
+    import random
+    rnd = random.Random(7)
+    # Made-up field values, including malformed numbers, quotes, spaces and overflowing integers.
+    tokens = ["", " ", "NaN", "12", "-3", "+4", "007", "99999999999", "1.5", ".5", "12.", "$4.10", "twelve",
+              "n/a", '"Male"', '"', '""', "Fiber optic", " Yes", "No ", "CUST01", " "]
+    lines = []
+    for i in range(400):
+        width = rnd.choice([8, 9, 9, 9, 9, 10])
+        fields = [rnd.choice(tokens) for _ in range(width)]
+        line = ",".join(fields)
+        if rnd.random() < 0.1:
+            line = HEADER
+        if rnd.random() < 0.2:
+            line += "\r"
+        if rnd.random() < 0.1:
+            line = "﻿" + line
+        lines.append(("f", i + 1, line))
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    got = {r["line_no"]: r for r in parse_lines(df).collect()}
+    for _, no, line in lines:
+        status, reason, typed = _parse_in_python(line)
+        r = got[no]
+        assert (r["status"], r["reason"]) == (status, reason), line
+        if typed:
+            values = tuple("NaN" if isinstance(v, float) and math.isnan(v) else v
+                           for v in (r["customerID"], r["gender"], r["SeniorCitizen"], r["tenure"], r["PhoneService"],
+                                     r["InternetService"], r["MonthlyCharges"], r["TotalCharges"], r["Churn"]))
+            assert values == typed, line
