@@ -1,8 +1,9 @@
 """Reduce a raw extract with repeated and re-extracted rows to one current row per key.
 
-Both operators are single hash aggregations keyed by the customer.  ``max``/``min`` over a
-struct are combined map-side, so a key holding a third of all rows still sends at most one
-partial row per map task through the shuffle.
+Both operators are single aggregations keyed by the customer.  ``max``/``min`` over a struct
+are combined map-side (Spark plans them as sort-based partial and final aggregates), so a key
+holding a third of all rows still sends at most one partial row per map task through the
+shuffle.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tabular_ml.functions.timecols import epoch_micros
 
 
-def _latest_bounds(df: DataFrame, key: str, time: str) -> DataFrame:
+def _latest_bounds(df: DataFrame, key: str, time: str) -> tuple[DataFrame, list[str]]:
     """Per key: the greatest time, and the largest and smallest full row at that time.
 
     ``hi`` orders by (time, values...) and ``lo`` by (-time, values...), so both land on the
@@ -27,6 +28,12 @@ def _latest_bounds(df: DataFrame, key: str, time: str) -> DataFrame:
     ), values
 
 
+def _single_version(values: list[str]) -> F.Column:
+    """True when the largest and smallest latest rows are equal in every value column."""
+    return F.struct(*[F.col(f"_hi.{c}") for c in values]).eqNullSafe(
+        F.struct(*[F.col(f"_lo.{c}") for c in values]))
+
+
 def current_rows(df: DataFrame, key: str = "customerID", time: str = "extracted_at") -> DataFrame:
     """One row per key: the row with the greatest ``time``, if that time holds one distinct row.
 
@@ -35,19 +42,15 @@ def current_rows(df: DataFrame, key: str = "customerID", time: str = "extracted_
     Columns keep their order and values.
     """
     bounds, values = _latest_bounds(df, key, time)
-    same = F.struct(*[F.col(f"_hi.{c}") for c in values]).eqNullSafe(
-        F.struct(*[F.col(f"_lo.{c}") for c in values]))
     out = {key: F.col(key), time: F.col("_hi._t")}
     out.update({c: F.col(f"_hi.{c}") for c in values})
-    return bounds.where(same).select(*[out[c].alias(c) for c in df.columns])
+    return bounds.where(_single_version(values)).select(*[out[c].alias(c) for c in df.columns])
 
 
 def conflicting_keys(df: DataFrame, key: str = "customerID", time: str = "extracted_at") -> DataFrame:
     """Keys whose latest time holds several distinct rows: (key, time, versions >= 2)."""
     bounds, values = _latest_bounds(df, key, time)
-    same = F.struct(*[F.col(f"_hi.{c}") for c in values]).eqNullSafe(
-        F.struct(*[F.col(f"_lo.{c}") for c in values]))
-    flagged = bounds.where(~same).select(key, F.col("_hi._t").alias(time))
+    flagged = bounds.where(~_single_version(values)).select(key, F.col("_hi._t").alias(time))
     # Only the flagged keys' latest rows are counted; AQE broadcasts the flagged side when small.
     latest = df.join(flagged, [key, time], "left_semi")
     return (latest.groupBy(key, time, *values).agg(F.lit(1).alias("_one"))
