@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,17 +39,21 @@ def run_dedupe_updates(spark: SparkSession, source: str, out_path: str, checkpoi
 
 
 class CustomerTable:
-    """A customer table stored as a base snapshot plus one folder of changes per micro-batch.
+    """A customer table stored as base snapshots plus one folder of changes per micro-batch.
 
     Each entry is a version struct (time, source priority, message id, deleted, attributes);
     the current table is the greatest version per customer.  Because that merge is
     idempotent and order-free, replaying a batch, late messages and repeated messages never
-    change the result, and ``compact`` can fold the changes into a new base at any time.
+    change the result.  Every ``compact_every`` batches the winners so far are written as a
+    new snapshot ``base/upto=<batch>``; reads take the newest snapshot and only the changes
+    after it, so read cost stays bounded however long the stream runs.  A snapshot becomes
+    visible only when its write commits, so a stop during compaction leaves the older one in use.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int | None = 50):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
 
     @property
     def base_path(self) -> str:
@@ -59,33 +65,39 @@ class CustomerTable:
 
     def initialize(self, current: DataFrame) -> None:
         """Store the starting table (one row per customer, timed by ``extracted_at``)."""
-        table_versions(current).write.mode("overwrite").parquet(self.base_path)
+        table_versions(current).write.mode("overwrite").parquet(f"{self.base_path}/upto=-1")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert or delete the customers changed in one batch of messages."""
         changed = winners(feed_versions(batch))
         changed.write.mode("overwrite").parquet(f"{self.changes_path}/batch={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            snapshot = winners(self.versions())
+            snapshot.write.mode("overwrite").parquet(f"{self.base_path}/upto={batch_id}")
 
-    def versions(self) -> DataFrame:
-        base = self.spark.read.parquet(self.base_path)
+    def _read_optional(self, path: str) -> DataFrame | None:
         try:
-            changes = self.spark.read.parquet(self.changes_path).select("customerID", "v")
-        except Exception as err:  # no batch applied yet
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
+            return self.spark.read.parquet(path)
+        except Exception as err:  # nothing written there yet
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+
+    def versions(self) -> DataFrame:
+        """(customerID, v): the newest snapshot and every change after it."""
+        bases = self.spark.read.parquet(self.base_path)
+        # The newest committed snapshot, from the folder's file list (a snapshot may hold no rows).
+        upto = max(int(m.group(1)) for m in (re.search(r"upto=(-?[0-9]+)", f) for f in bases.inputFiles()) if m)
+        base = bases.where(F.col("upto") == upto).select("customerID", "v")
+        changes = self._read_optional(self.changes_path)
+        if changes is None:
             return base
-        return base.unionByName(changes)
+        return base.unionByName(changes.where(F.col("batch") > upto).select("customerID", "v"))
 
     def current(self) -> DataFrame:
         """The live customers: the winning version per customer, deletes removed."""
         return live_records(winners(self.versions()))
 
-    def compact(self, new_root: str) -> "CustomerTable":
-        """Fold base and changes into the base of a new table (the old one is left in place)."""
-        table = CustomerTable(self.spark, new_root)
-        winners(self.versions()).write.mode("overwrite").parquet(table.base_path)
-        return table
-
 
 def run_merge_updates(spark: SparkSession, table: CustomerTable, source: str, checkpoint: str,
                       files_per_batch: int = 1) -> DataFrame:

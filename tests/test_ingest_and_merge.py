@@ -104,7 +104,7 @@ def test_streams_restart_without_loss_or_repeats(spark, scratch):
     first.coalesce(1).write.parquet(f"{scratch}/landing/chunk_1")
     out = run_dedupe_updates(spark, f"{scratch}/landing/*", f"{scratch}/dedupe", f"{scratch}/ck_dedupe")
     assert sorted(r["update_id"] for r in out.collect()) == [1, 2]
-    table = CustomerTable(spark, f"{scratch}/table")
+    table = CustomerTable(spark, f"{scratch}/table", compact_every=1)
     table.initialize(spark.createDataFrame([], "customerID string, gender string, SeniorCitizen int, tenure int, "
                                                "PhoneService string, InternetService string, MonthlyCharges double, "
                                                "TotalCharges double, Churn string, extracted_at timestamp_ntz"))
