@@ -45,16 +45,28 @@ def _score_counts(df: DataFrame, score: str, label: str, by: list[str]) -> DataF
                  F.sum(F.when(F.col("_y") == 0.0, 1).otherwise(0)).cast("long").alias("_n")))
 
 
-def _quantile_cuts(spark: SparkSession, counts: DataFrame, by: list[str], buckets: int) -> DataFrame:
-    """Sorted cut points per group, computed once and held as a small literal table."""
+def _quantile_cuts(spark: SparkSession, counts: DataFrame, by: list[str], buckets: int):
+    """Sorted cut points per group, computed once and held as a small literal table.
+
+    With no groups, the one array of cut points is returned as a literal column instead.
+    """
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.groupBy(*by).agg(
         F.percentile_approx("_s", probs, min(10 * buckets, 1 << 20)).alias("_bounds"))
     rows = cuts.collect()  # one array of at most buckets - 1 doubles per group
+    if not by:
+        return F.lit([float(b) for b in rows[0]["_bounds"]] if rows else [0.0]).cast("array<double>")
     schema = T.StructType([f for f in cuts.schema.fields])
     return spark.createDataFrame(rows, schema)
 
 
+def _with_cuts(counts: DataFrame, cuts, by: list[str]) -> DataFrame:
+    """Attach each group's cut points: an equi-join on the group columns, or a literal."""
+    if by:
+        return counts.join(F.broadcast(cuts), by)
+    return counts.withColumn("_bounds", cuts)
+
+
 # Distinct scores per range of the exact AUC: each range is sorted by one task.
 DISTINCT_PER_RANGE = 1_000_000
 MAX_RANGES = 1 << 15
@@ -77,10 +89,7 @@ def exact_auc(df: DataFrame, score: str, label: str, by: list[str] | tuple = (),
             distinct = counts.count()
             buckets = int(min(MAX_RANGES, max(256, -(-distinct // DISTINCT_PER_RANGE))))
         cuts = _quantile_cuts(spark, counts, by, buckets)
-        if by:
-            ranged = counts.join(F.broadcast(cuts), by)
-        else:
-            ranged = counts.crossJoin(F.broadcast(cuts))
+        ranged = _with_cuts(counts, cuts, by)
         ranged = ranged.withColumn("_b", _bucket_expr("_bounds", "_s", buckets)).drop("_bounds")
         per_range = ranged.groupBy(*by, "_b").agg(F.sum("_n").alias("_nb"))
         before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -110,7 +119,7 @@ def binned_auc(df: DataFrame, score: str, label: str, by: list[str] | tuple = ()
     counts = _score_counts(df, score, label, by).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cuts = _quantile_cuts(spark, counts, by, bins)
-        ranged = (counts.join(F.broadcast(cuts), by) if by else counts.crossJoin(F.broadcast(cuts)))
+        ranged = _with_cuts(counts, cuts, by)
         per_bin = (ranged.withColumn("_b", _bucket_expr("_bounds", "_s", bins))
                    .groupBy(*by, "_b").agg(F.sum("_p").alias("_p"), F.sum("_n").alias("_n")))
         before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
