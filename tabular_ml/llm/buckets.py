@@ -23,3 +23,13 @@ def unpack(column: pa.ChunkedArray, kind=np.uint64) -> tuple[np.ndarray, np.ndar
     parts = [np.frombuffer(x.as_buffer(), kind) for x in column]
     rows = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     return np.concatenate(parts) if parts else np.zeros(0, kind), rows
+
+
+def added(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different values in order, with the sum of each one's counts."""
+    if not len(values):
+        return values, counts
+    order = np.argsort(values)
+    values, counts = values[order], counts[order]
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    return values[starts], np.add.reduceat(counts, starts)

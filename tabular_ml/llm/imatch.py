@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabular_ml.llm import buckets
+from tabular_ml.llm.buckets import added
 from tabular_ml.llm.words import PUNCTUATION, by_bytes, mix, words
 
 SUBSETS = 24
@@ -42,13 +43,6 @@ def _distinct_terms(column: pa.Array, sieve=None) -> tuple[np.ndarray, np.ndarra
     return terms[new], owner[new]
 
 
-def _added(terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(terms)
-    terms, counts = terms[order], counts[order]
-    starts = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])) if len(terms) else np.zeros(0, int)
-    return terms[starts], np.add.reduceat(counts, starts) if len(terms) else counts
-
-
 def telling_terms(docs: DataFrame, least_share: float = 0.0005, most_share: float = 0.05) -> np.ndarray:
     """Hashes of the terms that between ``least_share`` and ``most_share`` of all ``docs`` have.
 
@@ -61,11 +55,11 @@ def telling_terms(docs: DataFrame, least_share: float = 0.0005, most_share: floa
         parts = [np.unique(_distinct_terms(batch.column("text"))[0], return_counts=True)
                  for batch in by_bytes(batches, "text")]
         if parts:
-            terms, counts = _added(*map(np.concatenate, zip(*parts, strict=True)))
+            terms, counts = added(*map(np.concatenate, zip(*parts, strict=True)))
             yield buckets.pack(terms, counts.astype(np.int32), _PARTS)
 
     def add(table: pa.Table) -> pa.Table:
-        terms, counts = _added(buckets.unpack(table.column("hashes"))[0],
+        terms, counts = added(buckets.unpack(table.column("hashes"))[0],
                                buckets.unpack(table.column("owners"), np.int32)[0].astype(np.int64))
         telling = (counts >= least_share * total) & (counts <= most_share * total)
         return pa.table({"terms": pa.array([terms[telling].tobytes()], pa.binary())})

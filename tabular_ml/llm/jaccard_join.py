@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabular_ml.llm import buckets
+from tabular_ml.llm.buckets import added
 from tabular_ml.llm.components import connected_components, stored
 from tabular_ml.llm.words import by_bytes, mix, window_hashes, words
 
@@ -92,8 +93,29 @@ class SliceKeys:
                 spare.append(extra)
         self.slices, self.spare = np.array(slices), np.array(spare)
 
-    def __call__(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of all sets, and the number of the set that each belongs to."""
+    def _keys(self, hashes: np.ndarray, first: np.ndarray, chosen: np.ndarray, family: np.ndarray,
+              last: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys of the chosen sets, the set of each, and the sets with too many empty slices."""
+        sizes, slices = np.diff(first)[chosen], self.slices[family]
+        base = np.concatenate([[0], np.cumsum(slices)])
+        at = np.repeat(first[chosen] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        draw = mix(hashes[at], 11) >> np.uint64(32)
+        slot = (draw * np.repeat(slices, sizes).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        slot += np.repeat(base[:-1], sizes)
+        filled = np.bincount(slot, minlength=base[-1]) > 0
+        owner = np.repeat(np.arange(len(chosen)), slices)
+        bare = np.bincount(owner, ~filled, len(chosen)) > self.spare[family]
+        sent = filled | bare[owner] if last else filled
+        place = (np.arange(base[-1]) - base[:-1][owner] + (family[owner] << 40)).astype(np.uint64)
+        keys = mix(_sums(slot, mix(hashes[at], 12), base[-1]) + mix(place, 13 + last))
+        return keys[sent], chosen[owner[sent]], bare
+
+    def __call__(self, hashes: np.ndarray, first: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of all sets, and the number of the set that each belongs to.
+
+        Slices leave out ``frequent`` shingles, which leaves no more differences than before.  Sets
+        with too many empty slices then send keys of all their shingles as well.
+        """
         sizes = np.diff(first)
         size_class = np.searchsorted(self.bounds, sizes, side="right") - 1
         upper = self.bounds[np.maximum(size_class, 0) + 1]
@@ -101,30 +123,50 @@ class SliceKeys:
         families = (np.where(sizes > 0, 2 * size_class, -1),
                     np.where((sizes > 0) & (100 * sizes >= self.percent * upper), 2 * size_class + 1, -1),
                     np.where((size_class > 0) & (self.percent * sizes <= 100 * (lower - 1)), 2 * size_class - 1, -1))
-        draw, value = mix(hashes, 11) >> np.uint64(32), mix(hashes, 12)
-        keys, owners = [], []
+        rare = ~np.isin(hashes, frequent)
+        rare_first = np.concatenate([[0], np.cumsum(rare)])[first]
+        keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for family in families:
             chosen = np.flatnonzero(family >= 0)
-            if not len(chosen):
-                continue
-            family = family[chosen]
-            slices, own = self.slices[family], sizes[chosen]
-            base = np.concatenate([[0], np.cumsum(slices)])
-            at = np.repeat(first[chosen] - np.concatenate([[0], np.cumsum(own)[:-1]]), own) + np.arange(own.sum())
-            slot = (draw[at] * np.repeat(slices, own).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-            slot += np.repeat(base[:-1], own)
-            filled = np.bincount(slot, minlength=base[-1]) > 0
-            owner = np.repeat(np.arange(len(chosen)), slices)
-            empty = np.bincount(owner, ~filled, len(chosen))
-            sent = filled | (empty > self.spare[family])[owner]
-            place = (np.arange(base[-1]) - base[:-1][owner] + (family[owner] << 40)).astype(np.uint64)
-            keys.append(mix(_sums(slot, value[at], base[-1]) + mix(place, 13))[sent])
-            owners.append(chosen[owner[sent]])
-        if not keys:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            if len(chosen):
+                found, owner, bare = self._keys(hashes[rare], rare_first, chosen, family[chosen], last=False)
+                keys.append(found)
+                owners.append(owner)
+                if bare.any():
+                    found, owner, _ = self._keys(hashes, first, chosen[bare], family[chosen[bare]], last=True)
+                    keys.append(found)
+                    owners.append(owner)
         return np.concatenate(keys), np.concatenate(owners)
 
 
+def frequent_shingles(docs: DataFrame, length: int, least_share: float = 0.0005) -> np.ndarray:
+    """Hashes of shingles that about ``least_share`` of all documents have, or more.
+
+    They steer the grouping only, so it does not matter that shingles frequent in no single task are
+    missed.  At most (mean shingles of a document) / ``least_share`` can pass in any task.
+    """
+    total = docs.count()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, parts = 0, []
+        for batch in by_bytes(batches, "text"):
+            rows += batch.num_rows
+            values, counts = np.unique(shingle_sets(batch.column("text"), length)[0], return_counts=True)
+            parts += [(values[counts > 1], counts[counts > 1])]
+        if parts:
+            values, counts = added(*map(np.concatenate, zip(*parts, strict=True)))
+            often = counts >= max(2, least_share * rows)
+            yield buckets.pack(values[often], counts[often].astype(np.int32), 16)
+
+    def add(table: pa.Table) -> pa.Table:
+        values, counts = added(buckets.unpack(table.column("hashes"))[0],
+                               buckets.unpack(table.column("owners"), np.int32)[0].astype(np.int64))
+        return pa.table({"values": pa.array([values[counts >= least_share * total].tobytes()], pa.binary())})
+
+    rows = docs.mapInArrow(count, buckets.SCHEMA).groupBy("bucket").applyInArrow(add, "values binary").collect()
+    return np.sort(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(r["values"], np.uint64) for r in rows)]))
+
+
 def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Different keys, the smallest id of each, and the different pairs of an id with such a smallest one."""
     order = np.lexsort((ids, keys))
@@ -150,6 +192,7 @@ def candidate_pairs(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts, slice_keys = max(1, -(-size // PARTITION_BYTES)), SliceKeys(percent)
+    frequent = frequent_shingles(docs, length)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[tuple, int] = {}
@@ -168,7 +211,7 @@ def candidate_pairs(docs: DataFrame, length: int, percent: int) -> DataFrame:
                     if known != doc:
                         same.append((doc, known))
             kept = fresh[owner]
-            new, number = slice_keys(hashes[kept], np.concatenate([[0], np.cumsum(counts[fresh])]))
+            new, number = slice_keys(hashes[kept], np.concatenate([[0], np.cumsum(counts[fresh])]), frequent)
             keys.append(new)
             owners.append(ids[fresh][number])
         if not sizes:
@@ -198,56 +241,60 @@ def _linked(common: np.ndarray, size: int | np.ndarray, sizes: np.ndarray, perce
 
 
 class _Sets:
-    """Sets of a region with shingles numbered, for counting what one set shares with others."""
+    """Sets of a region by size, for finding those that are linked with a given one.
+
+    A byte for each of SLICES hash slices sums up a set.  Sets whose bytes differ in more slices than
+    linked sets can have differing shingles are passed over, as are those of too different a size.
+    """
 
-    def __init__(self, hashes: np.ndarray, first: np.ndarray):
+    SLICES = 256
+
+    def __init__(self, hashes: np.ndarray, first: np.ndarray, percent: int):
         values, self.items = np.unique(hashes, return_inverse=True)
-        self.flags, self.first, self.sizes = np.zeros(len(values) + 1, np.int32), first, np.diff(first)
-
-    def members(self, i: int) -> np.ndarray:
-        return self.items[self.first[i]:self.first[i + 1]]
-
-    def common(self, i: int, others: np.ndarray) -> np.ndarray:
-        sizes = self.sizes[others]
-        ends = np.cumsum(sizes)
-        at = np.repeat(self.first[others] - (ends - sizes), sizes) + np.arange(ends[-1])
-        self.flags[self.members(i)] = 1
-        found = np.add.reduceat(self.flags[self.items[at]], ends - sizes)
-        self.flags[self.members(i)] = 0
+        self.flags, self.first, self.sizes, self.percent = np.zeros(len(values), np.int32), first, np.diff(first), percent
+        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        slot = owner * self.SLICES + (mix(hashes, 15) >> np.uint64(56)).astype(np.int64)
+        sums = mix(_sums(slot, mix(hashes, 16), len(self.sizes) * self.SLICES))
+        self.left = np.argsort(self.sizes, kind="stable")
+        self.left_sizes = self.sizes[self.left]
+        self.marks = (sums >> np.uint64(56)).astype(np.uint8).reshape(-1, self.SLICES)
+        self.left_marks = self.marks[self.left]
+
+    def take_linked(self, i: int) -> np.ndarray:
+        """Remove the sets linked with set i from those left, and return them."""
+        size = int(self.sizes[i])
+        low = np.searchsorted(self.left_sizes, -(-self.percent * size // 100))
+        high = np.searchsorted(self.left_sizes, 100 * size // self.percent, side="right")
+        most = (size + self.left_sizes[low:high]) * (100 - self.percent) // (100 + self.percent)
+        near = low + np.flatnonzero(np.count_nonzero(self.left_marks[low:high] != self.marks[i], axis=1) <= most)
+        if not len(near):
+            return near
+        sizes = self.left_sizes[near]
+        starts = np.cumsum(sizes) - sizes
+        at = np.repeat(self.first[self.left[near]] - starts, sizes) + np.arange(sizes.sum())
+        own = self.items[self.first[i]:self.first[i + 1]]
+        self.flags[own] = 1
+        common = np.add.reduceat(self.flags[self.items[at]], starts)
+        self.flags[own] = 0
+        near = near[_linked(common, size, sizes, self.percent)]
+        found = self.left[near]
+        if len(near):
+            self.left, self.left_sizes = np.delete(self.left, near), np.delete(self.left_sizes, near)
+            self.left_marks = np.delete(self.left_marks, near, axis=0)
         return found
 
 
 def join_region(hashes: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
-    """For each set (none is empty) the number of the first set that links connect it with.
-
-    Every component is grown from a pivot.  Sets outside it are compared only with members from
-    which the triangle inequality leaves them within reach.
-    """
-    sets, reach = _Sets(hashes, first), 1 - percent / 100 + 1e-9
+    """For each set (none is empty) the number of a set that stands for all that links connect it with."""
+    sets = _Sets(hashes, first, percent)
     root = np.full(len(sets.sizes), -1)
-    left = np.arange(len(root))
-    while len(left):
-        pivot, left = left[0], left[1:]
-        root[pivot] = pivot
-        if not len(left):
-            break
-        common = sets.common(pivot, left)
-        distance = np.zeros(len(root))
-        distance[left] = 1 - common / (sets.sizes[pivot] + sets.sizes[left] - common)
-        linked = _linked(common, sets.sizes[pivot], sets.sizes[left], percent)
-        # Members farthest from the pivot reach farthest out.
-        grown = left[linked].tolist()
-        root[left[linked]] = pivot
-        left = left[~linked]
-        while grown and len(left):
-            i = grown.pop()
-            near = left[np.abs(distance[left] - distance[i]) <= reach]
-            if len(near):
-                new = near[_linked(sets.common(i, near), sets.sizes[i], sets.sizes[near], percent)]
-                if len(new):
-                    root[new] = pivot
-                    grown += new.tolist()
-                    left = left[root[left] < 0]
+    for pivot in range(len(root)):
+        if root[pivot] < 0:
+            grown = [pivot]
+            while grown:
+                new = sets.take_linked(grown.pop())
+                root[new] = pivot
+                grown += new[new != pivot].tolist()
     return root
 
 
