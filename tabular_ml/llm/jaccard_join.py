@@ -27,6 +27,7 @@ from tabular_ml.llm.words import by_bytes, mix, window_hashes, words
 
 PARTITION_BYTES = 12 << 20
 REGION_SHINGLES = 4_000_000  # a region with more shingles is parted by pivots
+SIEVE_BITS = 1 << 23
 
 _NO_ID = np.iinfo(np.int64).min
 _SIZE, _SAME, _NEAR = 0, 1, 2
@@ -236,6 +237,20 @@ def candidate_pairs(docs: DataFrame, length: int, percent: int) -> DataFrame:
     return docs.mapInArrow(send, buckets.SCHEMA).groupBy("bucket").applyInArrow(meet, _PAIRS)
 
 
+def _only_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Drop most rows of ``docs`` whose doc_id is not in ``members``, before their texts are shuffled.
+
+    Members are marked in SIEVE_BITS bits by a hash of their id.  The marks have a fixed size, so
+    they can be broadcast; with very many members fewer other rows are dropped.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE_BITS))
+    marked = F.expr("shiftleft(1L, cast(_place % 64 as int))")
+    marks = (members.select(place.alias("_place")).groupBy((F.col("_place") / 64).cast("int").alias("_word"))
+             .agg(F.bit_or(marked).alias("_marks")))
+    return (docs.withColumn("_place", place).withColumn("_word", (F.col("_place") / 64).cast("int"))
+            .join(F.broadcast(marks), "_word").where(F.col("_marks").bitwiseAND(marked) != 0).select(*docs.columns))
+
+
 def _linked(common: np.ndarray, size: int | np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     return 100 * common >= percent * (size + sizes - common)
 
@@ -375,6 +390,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80,
         root = join_region(hashes, first, percent) if len(ids) else np.zeros(0, int)
         return pa.table({"a": pa.array(ids, pa.int64()), "b": pa.array(ids[root], pa.int64())})
 
+    docs = _only_members(docs, members)
     small = docs.join(members.join(large, "region", "left_anti"), "doc_id")
     links = [pairs.where(F.col("kind") == _SAME).select("a", "b"),
              small.groupBy("region").applyInArrow(join_texts, "a long, b long")]
