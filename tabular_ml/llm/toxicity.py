@@ -125,7 +125,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, see
     share = F.lit(0.0)
     for label, count in counts.items():
         share = F.when(F.col("toxic") == label, min(1.0, max_rows / 2 / count)).otherwise(share)
-    rows = (docs.select("doc_id", "text").join(known.where(draw < share), "doc_id").select("text", "toxic")
+    drawn = known.where(draw < share).limit(max_rows)  # few enough to send to the texts
+    rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
             .limit(max_rows).toArrow().combine_chunks())
     model = ToxicityModel(seed)
     if rows.num_rows:
