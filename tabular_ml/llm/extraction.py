@@ -147,6 +147,12 @@ LABELLED_PAGES = [
     <p>+ And some longer closing words that end the page in an orderly way.</p>
     <div class="newsletter">Get our weekly letter with all the news that matters to you</div></main>
     <footer><a href=/i>Imprint</a> <a href=/c>Contact</a></footer>""",
+    """<nav><a href=/>Home</a></nav><article><h1>+ After the menu</h1><p>+ A title may follow the menu at once.</p>
+    <p>+ <a href=/s>Source of the story</a></p><p>+ Then the text goes on for a while after the link.</p></article>
+    <footer>Imprint and contact</footer>""",
+    """<div><a href=/>Home</a></div><div><h1>+ No article tag</h1><p>+ Older pages part their text with plain blocks, and
+    their title may follow the links at once.</p><p>+ The text is what stands between links and the end.</p></div>
+    <ul><li><a href=/a>More on this</a><li><a href=/b>Older stories from here</a></ul>""",
     """<p>+ One paragraph alone is a page too, and nothing comes before or after it.</p>""",
     """<p>+ A short note.</p>""",
     """<article><h1>+ Cut off</h1><p>+ Some pages end before their frame does, so the last words stand at the end.</p>
