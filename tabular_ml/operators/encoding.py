@@ -23,6 +23,7 @@ NUMERIC_FEATURES = ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges"]
 FILL_VALUES = {"TotalCharges": 0.0}
 
 FILLED_SUFFIX = "__filled"
+MARKED_SUFFIX = "__marked"
 INDEX_SUFFIX = "_index"
 VECTOR_SUFFIX = "_vec"
 
@@ -73,8 +74,9 @@ class Encoding:
         return out
 
 
-def _fill_statement(columns: list[str], fill_values: dict[str, float]) -> str:
-    parts = ["*"]
+def _fill_statement(columns: list[str], fill_values: dict[str, float], text_columns: list[str]) -> str:
+    # Category names may not be empty, so values get a leading mark inside the pipeline.
+    parts = ["*", *(f"concat('=', `{c}`) AS `{c}{MARKED_SUFFIX}`" for c in text_columns)]
     for c in columns:
         if c in fill_values:
             v = float(fill_values[c])
@@ -89,25 +91,27 @@ def build_encoding(labels: dict[str, list[str]], text_columns: list[str] = TEXT_
                    fill_values: dict[str, float] = FILL_VALUES,
                    sample: DataFrame | None = None, features_col: str = "features") -> Encoding:
     """Turn vocabularies into pipeline stages: fill, index (null/unseen -> k), one-hot, assemble."""
-    fill = SQLTransformer(statement=_fill_statement(numeric_columns, fill_values))
+    fill = SQLTransformer(statement=_fill_statement(numeric_columns, fill_values, text_columns))
     # One indexer per column: vocabularies differ in length.  With "keep", null and unseen
     # values get number k and the column metadata lists k + 1 values.
-    indexers = [StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=c + INDEX_SUFFIX,
+    indexers = [StringIndexerModel.from_labels([f"={v}" for v in labels[c]], inputCol=c + MARKED_SUFFIX, outputCol=c + INDEX_SUFFIX,
                                                handleInvalid="keep")
                 for c in text_columns]
     # Dropping the last of the k + 1 categories turns number k into an all-zero block.
-    encoder = OneHotEncoder(inputCols=[c + INDEX_SUFFIX for c in text_columns],
-                            outputCols=[c + VECTOR_SUFFIX for c in text_columns],
+    # A column without any value has no slots.
+    valued = [c for c in text_columns if labels[c]]
+    encoder = OneHotEncoder(inputCols=[c + INDEX_SUFFIX for c in valued],
+                            outputCols=[c + VECTOR_SUFFIX for c in valued],
                             dropLast=True, handleInvalid="error")
-    assembled = [c + VECTOR_SUFFIX for c in text_columns] + [
+    assembled = [c + VECTOR_SUFFIX for c in valued] + [
         c + FILLED_SUFFIX if c in fill_values else c for c in numeric_columns]
     assembler = VectorAssembler(inputCols=assembled, outputCol=features_col, handleInvalid="keep")
     if sample is None:
         raise ValueError("build_encoding needs a sample DataFrame with the input schema")
     # The one-hot sizes come from the indexer's column metadata; no data is read here.
     indexed = PipelineModel(stages=[fill, *indexers]).transform(sample.limit(0))
-    encoder_model = encoder.fit(indexed)
-    pipeline = PipelineModel(stages=[fill, *indexers, encoder_model, assembler])
+    encoders = [encoder.fit(indexed)] if valued else []
+    pipeline = PipelineModel(stages=[fill, *indexers, *encoders, assembler])
     return Encoding(list(text_columns), list(numeric_columns), labels, pipeline,
                     dict(fill_values), features_col)
 
