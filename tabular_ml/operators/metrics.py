@@ -55,7 +55,7 @@ def _quantile_cuts(spark: SparkSession, counts: DataFrame, by: list[str], bucket
         F.percentile_approx("_s", probs, min(10 * buckets, 1 << 20)).alias("_bounds"))
     rows = cuts.collect()  # one array of at most buckets - 1 doubles per group
     if not by:
-        return F.lit([float(b) for b in rows[0]["_bounds"]] if rows else [0.0]).cast("array<double>")
+        return F.lit([float(b) for b in (rows[0]["_bounds"] if rows else None) or [0.0]]).cast("array<double>")
     schema = T.StructType([f for f in cuts.schema.fields])
     return spark.createDataFrame(rows, schema)
 
