@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamReader
 
 
 def run_available(writer, timeout_s: float | None = None) -> None:
@@ -35,3 +36,8 @@ def append_to_file_sink(df: DataFrame, path: str, checkpoint: str) -> None:
 def for_each_batch(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Run ``handler(batch, batch_id)`` for each micro-batch; handlers write per-batch folders."""
     run_available(df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint))
+
+
+def limit_files(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
+    """Let a batch take at most so many new files; all that have arrived by default."""
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

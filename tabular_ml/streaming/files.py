@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabular_ml.sources.csv_lines import bad_lines, good_rows, parse_lines
 from tabular_ml.sources.delivered_files import lines_of_files
-from tabular_ml.streaming.common import for_each_batch
+from tabular_ml.streaming.common import for_each_batch, limit_files
 
 
 class CsvIngest:
@@ -22,9 +22,9 @@ class CsvIngest:
         self.landing = landing.rstrip("/")
         self.out_root = out_root.rstrip("/")
 
-    def stream(self, files_per_batch: int = 1) -> DataFrame:
-        files = (self.spark.readStream.schema("value string")
-                 .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        files = (limit_files(self.spark.readStream.schema("value string"), files_per_batch)
+                 .option("recursiveFileLookup", "true")
                  .text(self.landing, wholetext=True)
                  .select("value", F.struct(F.col("_metadata.file_path").alias("file_path")).alias("_metadata")))
         return files
@@ -37,7 +37,7 @@ class CsvIngest:
         finally:
             parsed.unpersist()
 
-    def run(self, checkpoint: str, files_per_batch: int = 1) -> None:
+    def run(self, checkpoint: str, files_per_batch: int | None = None) -> None:
         for_each_batch(self.stream(files_per_batch), self.apply, checkpoint)
 
     def rows(self) -> DataFrame:

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from tabular_ml.operators.merge import feed_versions, live_records, table_versions, winners
 from tabular_ml.operators.scoring import score_rows
 from tabular_ml.sources.tables import UPDATES_SCHEMA, UPDATE_COLUMNS
-from tabular_ml.streaming.common import append_to_file_sink, for_each_batch
+from tabular_ml.streaming.common import append_to_file_sink, for_each_batch, limit_files
 
 
 def read_updates_stream(spark: SparkSession, source: str, schema=UPDATES_SCHEMA,
-                        files_per_batch: int = 1) -> DataFrame:
-    """The change feed as a stream of Parquet files under ``source`` (a folder or a glob)."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+                        files_per_batch: int | None = None) -> DataFrame:
+    """The change feed as a stream of Parquet files under ``source`` (a folder or a glob).
+
+    A batch takes all files that have arrived, or at most ``files_per_batch``.
+    """
+    return (limit_files(spark.readStream.schema(schema), files_per_batch)
             .parquet(source).select(*UPDATE_COLUMNS))
 
 
@@ -31,7 +34,7 @@ def dedupe_updates(stream: DataFrame) -> DataFrame:
 
 
 def run_dedupe_updates(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Stream the feed through de-duplication into a Parquet table; return the table so far."""
     append_to_file_sink(dedupe_updates(read_updates_stream(spark, source, files_per_batch=files_per_batch)),
                         out_path, checkpoint)
@@ -48,6 +51,7 @@ class CustomerTable:
     new snapshot ``base/upto=<batch>``; reads take the newest snapshot and only the changes
     after it, so read cost stays bounded however long the stream runs.  A snapshot becomes
     visible only when its write commits, so a stop during compaction leaves the older one in use.
+    It is built from older snapshots alone, so a replayed batch never reads what it overwrites.
     """
 
     def __init__(self, spark: SparkSession, root: str, compact_every: int | None = 50):
@@ -72,7 +76,7 @@ class CustomerTable:
         changed = winners(feed_versions(batch))
         changed.write.mode("overwrite").parquet(f"{self.changes_path}/batch={batch_id}")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            snapshot = winners(self.versions())
+            snapshot = winners(self.versions(before=batch_id))
             snapshot.write.mode("overwrite").parquet(f"{self.base_path}/upto={batch_id}")
 
     def _read_optional(self, path: str) -> DataFrame | None:
@@ -83,12 +87,16 @@ class CustomerTable:
                 return None
             raise
 
-    def versions(self) -> DataFrame:
-        """(customerID, v): the newest snapshot and every change after it."""
+    def versions(self, before: int | None = None) -> DataFrame:
+        """(customerID, v): the newest snapshot and every change after it.
+
+        With ``before``, only snapshots of batches before that one count.
+        """
         bases = self.spark.read.parquet(self.base_path)
         # The newest committed snapshot, from the folder's file list (a snapshot may hold no rows).
-        upto = max(int(m.group(1)) for m in (re.search(r"upto=(-?[0-9]+)", f) for f in bases.inputFiles()) if m)
-        base = bases.where(F.col("upto") == upto).select("customerID", "v")
+        found = {int(m.group(1)) for m in (re.search(r"upto=(-?[0-9]+)", f) for f in bases.inputFiles()) if m}
+        upto = max(n for n in found if before is None or n < before)
+        base = self.spark.read.parquet(f"{self.base_path}/upto={upto}").select("customerID", "v")
         changes = self._read_optional(self.changes_path)
         if changes is None:
             return base
@@ -100,7 +108,7 @@ class CustomerTable:
 
 
 def run_merge_updates(spark: SparkSession, table: CustomerTable, source: str, checkpoint: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """Apply the feed to the stored customer table batch by batch; return the current table."""
     for_each_batch(read_updates_stream(spark, source, files_per_batch=files_per_batch),
                    table.apply, checkpoint)
@@ -108,7 +116,7 @@ def run_merge_updates(spark: SparkSession, table: CustomerTable, source: str, ch
 
 
 def run_score_updates(spark: SparkSession, unit: PipelineModel, source: str, out_path: str,
-                      checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                      checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Score every distinct upsert message with a loaded unit and append the scores to a table."""
     stream = dedupe_updates(read_updates_stream(spark, source, files_per_batch=files_per_batch))
     upserts = stream.where(F.col("op") == "upsert")
