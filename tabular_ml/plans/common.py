@@ -49,20 +49,13 @@ class Prepared:
         self.encoded.unpersist()
 
 
-# Rows per partition of the cached training table.  Iterative fits run one small job per
-# iteration, so partitions far below this size only add task overhead; far above it they
-# would not fit executor memory.  A 30-slot dense vector row takes roughly 300 bytes.
-ROWS_PER_PARTITION = 400_000
-
-
-def prepare(rows: DataFrame, encoding: Encoding | None = None, persist: bool = True,
-            rows_per_partition: int = ROWS_PER_PARTITION) -> Prepared:
+def prepare(rows: DataFrame, encoding: Encoding | None = None, persist: bool = True) -> Prepared:
     """Encode ``rows`` (fitting the encoding on them unless one is given) and add part and fold.
 
     Fitting and tuning read the encoded table many times, so it is written once as a table
     in the shared work folder (cutting its lineage: a lost executor re-reads those files
-    instead of re-running the extract aggregation), its partitions are sized by row count
-    (narrowing only, no shuffle), and it is cached.  Call ``release`` when done.
+    instead of re-running the extract aggregation), its partitions are sized by bytes as it is
+    read, and it is cached.  Call ``release`` when done.
     """
     enc = encoding or fit_encoding(rows)
     encoded = (enc.transform(rows)
@@ -73,12 +66,7 @@ def prepare(rows: DataFrame, encoding: Encoding | None = None, persist: bool = T
         spark = rows.sparkSession
         path = new_work_dir(spark, "encoded")
         encoded.write.parquet(path)
-        encoded = spark.read.parquet(path)
-        n = encoded.count()
-        target = max(1, -(-n // rows_per_partition))
-        if target < encoded.rdd.getNumPartitions():
-            encoded = encoded.coalesce(target)
-        encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+        encoded = spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
         encoded.count()
     return Prepared(rows, enc, encoded)
 

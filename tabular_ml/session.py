@@ -12,8 +12,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, checkpoints and stream progress.
 
     On a cluster this is ``spark.checkpoint.dir`` (or the context's checkpoint folder), which
-    must be a shared file system.  Only when neither is set, as in local tests, a fresh
-    temporary folder is created and registered as the checkpoint folder.
+    must be a shared file system.  Only when neither is set and Spark runs on one machine, a
+    fresh temporary folder is created and registered as the checkpoint folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -23,6 +23,8 @@ def work_root(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="tabular-ml-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
