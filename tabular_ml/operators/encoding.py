@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StringIndexerModel,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TEXT_FEATURES = ["gender", "PhoneService", "InternetService"]
@@ -28,6 +28,12 @@ INDEX_SUFFIX = "_index"
 VECTOR_SUFFIX = "_vec"
 
 
+def filled_number(column: str, fill_values: dict[str, float] = FILL_VALUES) -> Column:
+    """A numeric column as the encoding sees it: missing values filled, or NaN without a fill value."""
+    fill = F.lit(float(fill_values.get(column, "nan")))
+    return F.coalesce(F.nanvl(F.col(column).cast("double"), fill), fill)
+
+
 def category_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """(feature, value, rows, index): each non-null value's row count and its number.
 

@@ -35,24 +35,28 @@ def _bucket_expr(bounds_col: str, score_col: str, size: int) -> Column:
         f"named_struct('lo', st.lo, 'hi', CAST((st.lo + st.hi) div 2 AS INT))), st), st -> st.lo)")
 
 
+def _usable_scores(df: DataFrame, score: str, label: str, by: list[str]) -> DataFrame:
+    """(by..., _s, _y) of the rows with a score and a label of 0 or 1."""
+    return (df.select(*by, F.col(score).cast("double").alias("_s"), F.col(label).cast("double").alias("_y"))
+            .where(F.col("_s").isNotNull() & F.col("_y").isin(0.0, 1.0)))
+
+
+def _class_counts() -> list[Column]:
+    return [F.count_if(F.col("_y") == 1.0).alias("_p"), F.count_if(F.col("_y") == 0.0).alias("_n")]
+
+
 def _score_counts(df: DataFrame, score: str, label: str, by: list[str]) -> DataFrame:
-    s = F.col(score).cast("double")
-    y = F.col(label).cast("double")
-    return (df.select(*by, s.alias("_s"), y.alias("_y"))
-            .where(F.col("_s").isNotNull() & (F.col("_y").isin(0.0, 1.0)))
-            .groupBy(*by, "_s")
-            .agg(F.sum(F.when(F.col("_y") == 1.0, 1).otherwise(0)).cast("long").alias("_p"),
-                 F.sum(F.when(F.col("_y") == 0.0, 1).otherwise(0)).cast("long").alias("_n")))
+    return _usable_scores(df, score, label, by).groupBy(*by, "_s").agg(*_class_counts())
 
 
-def _quantile_cuts(spark: SparkSession, counts: DataFrame, by: list[str], buckets: int):
+def _quantile_cuts(spark: SparkSession, scores: DataFrame, by: list[str], buckets: int):
     """Sorted cut points per group, computed once and held as a small literal table.
 
     With no groups, the one array of cut points is returned as a literal column instead.
     """
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.groupBy(*by).agg(
-        F.percentile_approx("_s", probs, min(10 * buckets, 1 << 20)).alias("_bounds"))
+    cuts = scores.groupBy(*by).agg(
+        F.percentile_approx("_s", probs, 10 * buckets).alias("_bounds"))
     rows = cuts.collect()  # one array of at most buckets - 1 doubles per group
     if not by:
         return F.lit([float(b) for b in (rows[0]["_bounds"] if rows else None) or [0.0]]).cast("array<double>")
@@ -69,7 +73,6 @@ def _with_cuts(counts: DataFrame, cuts, by: list[str]) -> DataFrame:
 
 # Distinct scores per range of the exact AUC: each range is sorted by one task.
 DISTINCT_PER_RANGE = 1_000_000
-MAX_RANGES = 1 << 15
 
 
 def exact_auc(df: DataFrame, score: str, label: str, by: list[str] | tuple = (),
@@ -87,7 +90,7 @@ def exact_auc(df: DataFrame, score: str, label: str, by: list[str] | tuple = (),
     try:
         if buckets is None:
             distinct = counts.count()
-            buckets = int(min(MAX_RANGES, max(256, -(-distinct // DISTINCT_PER_RANGE))))
+            buckets = max(256, -(-distinct // DISTINCT_PER_RANGE))
         cuts = _quantile_cuts(spark, counts, by, buckets)
         ranged = _with_cuts(counts, cuts, by)
         ranged = ranged.withColumn("_b", _bucket_expr("_bounds", "_s", buckets)).drop("_bounds")
@@ -110,27 +113,23 @@ def binned_auc(df: DataFrame, score: str, label: str, by: list[str] | tuple = ()
                bins: int = 1000) -> DataFrame:
     """ROC AUC per group from at most ``bins`` score ranges cut at approximate quantiles.
 
+    The cuts come from the rows, so a range with several scores holds about one row in ``bins``.
     Scores in one range count as tied, so the error is at most half the share of
-    positive-negative pairs that share a range.  After the per-score aggregation everything
-    runs over at most ``bins`` rows per group.
+    positive-negative pairs that share a range.  Only sketches and at most ``bins`` counts per
+    group leave each task.
     """
     by = list(by)
     spark = df.sparkSession
-    counts = _score_counts(df, score, label, by).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cuts = _quantile_cuts(spark, counts, by, bins)
-        ranged = _with_cuts(counts, cuts, by)
-        per_bin = (ranged.withColumn("_b", _bucket_expr("_bounds", "_s", bins))
-                   .groupBy(*by, "_b").agg(F.sum("_p").alias("_p"), F.sum("_n").alias("_n")))
-        before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-        below = F.coalesce(F.sum("_n").over(before), F.lit(0))
-        result = (per_bin.select(*by, "_p", "_n", (F.col("_p") * (below + 0.5 * F.col("_n"))).alias("_u"))
-                  .groupBy(*by).agg(F.sum("_p").alias("positives"), F.sum("_n").alias("negatives"),
-                                    F.sum("_u").alias("_u")))
-        rows = result.collect()
-    finally:
-        counts.unpersist()
-    return _auc_frame(spark, df, by, rows)
+    usable = _usable_scores(df, score, label, by)
+    cuts = _quantile_cuts(spark, usable, by, bins)
+    per_bin = (_with_cuts(usable, cuts, by).withColumn("_b", _bucket_expr("_bounds", "_s", bins))
+               .groupBy(*by, "_b").agg(*_class_counts()))
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("_n").over(before), F.lit(0))
+    result = (per_bin.select(*by, "_p", "_n", (F.col("_p") * (below + 0.5 * F.col("_n"))).alias("_u"))
+              .groupBy(*by).agg(F.sum("_p").alias("positives"), F.sum("_n").alias("negatives"),
+                                F.sum("_u").alias("_u")))
+    return _auc_frame(spark, df, by, result.collect())
 
 
 def _auc_frame(spark: SparkSession, df: DataFrame, by: list[str], rows) -> DataFrame:
@@ -144,8 +143,3 @@ def _auc_frame(spark: SparkSession, df: DataFrame, by: list[str], rows) -> DataF
         out.append(tuple(r[c] for c in by) + (p, n, auc))
     return spark.createDataFrame(out, T.StructType(fields))
 
-
-def auc_value(df: DataFrame, score: str, label: str) -> float | None:
-    """Exact AUC of one score column as a Python number (null when a class is absent)."""
-    rows = exact_auc(df, score, label).collect()
-    return rows[0]["auc"] if rows else None

@@ -6,7 +6,7 @@ and reruns, and a filter on them is a narrow transformation with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabular_ml.functions.keyed import keyed_uniform
@@ -22,52 +22,39 @@ def fold_of(key: Column, folds: int = 5, seed: int = 42) -> Column:
     return F.floor(keyed_uniform("fold", key, seed) * F.lit(folds)).cast("int")
 
 
-def with_split(df: DataFrame, key: str = "customerID", train_fraction: float = 0.8, seed: int = 42,
-               part_col: str = "part") -> DataFrame:
-    return df.withColumn(part_col, split_part(F.col(key), train_fraction, seed))
+# A histogram of this many ranges reaches the driver at a time; a range with at most so many rows
+# is sorted in one task.
+_RANGES = 4096
+_SORTED_ROWS = 100_000
 
 
-def with_folds(df: DataFrame, key: str = "customerID", folds: int = 5, seed: int = 42,
-               fold_col: str = "fold") -> DataFrame:
-    return df.withColumn(fold_col, fold_of(F.col(key), folds, seed))
-
-
-# Bucket count bounds for the exact-k pick: enough buckets that the one ranked bucket stays
-# small (about 2,000 rows), few enough that the histogram stays a bounded table.
-_MIN_BUCKETS = 1024
-_MAX_BUCKETS = 1 << 22
-_ROWS_PER_BUCKET = 2000
-
-
-def pick_smallest(df: DataFrame, u: str, key: str, k: int, buckets: int | None = None) -> Column:
+def pick_smallest(df: DataFrame, u: str, key: str, k: int, buckets: int = _RANGES,
+                  sorted_rows: int = _SORTED_ROWS) -> Column:
     """A boolean column marking exactly the ``k`` rows with the smallest (u, key).
 
-    ``u`` must be a uniform draw in [0, 1) (a keyed hash), which keeps its buckets balanced.
-    No global sort is needed: rows are counted per bucket of u (a histogram of at most a few
-    million rows), a running count over that histogram finds the bucket holding the k-th row,
-    and only that bucket's rows are ranked to find the threshold (u, key).  Only the bucket
-    number and the threshold reach the driver.  Returns ``(u, key) <= threshold``.
+    ``u`` must be a uniform draw in [0, 1) (a keyed hash).  No global sort is needed: rows are
+    counted in ``buckets`` (a power of two) ranges of u, and the range holding the k-th row is
+    divided again until it has at most ``sorted_rows`` rows or a single value of u.  Only that
+    range is sorted to find the threshold (u, key).  Returns ``(u, key) <= threshold``.
     """
     if k <= 0:
         return F.lit(False)
-    if buckets is None:
-        n = df.count()
-        buckets = int(min(_MAX_BUCKETS, max(_MIN_BUCKETS, n // _ROWS_PER_BUCKET)))
-    bucket = F.floor(F.col(u) * F.lit(buckets)).cast("long")
-    hist = df.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
-    # One ordered pass over the histogram (bounded by ``buckets`` rows).
-    upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    found = (hist.withColumn("_cum", F.sum("_n").over(upto))
-             .where((F.col("_cum") >= k) & (F.col("_cum") - F.col("_n") < k))
-             .select("_b", (F.lit(k) - (F.col("_cum") - F.col("_n"))).alias("_r")).collect())
-    if not found:
-        return F.lit(True)
-    target, remaining = found[0]["_b"], found[0]["_r"]
-    # Rank only the rows of the bucket that holds the k-th row (about n / buckets rows).
-    order = Window.partitionBy("_b").orderBy("_u", "_k")
-    edge = (df.select(bucket.alias("_b"), F.col(u).alias("_u"), F.col(key).alias("_k"))
-            .where(F.col("_b") == target)
-            .withColumn("_r", F.row_number().over(order))
-            .where(F.col("_r") == remaining).collect()[0])
-    tu, tk = edge["_u"], edge["_k"]
+    low, width, left = 0.0, 1.0, k
+    while True:
+        # Ranges are binary fractions, so their bounds are exact.
+        inside = df.where((F.col(u) >= low) & (F.col(u) < low + width))
+        place = F.floor((F.col(u) - low) / width * buckets).cast("long")
+        rows = 0
+        for part, rows in sorted(tuple(r) for r in inside.groupBy(place).count().collect()):
+            if left <= rows:
+                break
+            left -= rows
+        else:
+            return F.lit(True)
+        width /= buckets
+        low += part * width
+        if rows <= sorted_rows or width <= 2.0 ** -48:
+            break
+    inside = df.where((F.col(u) >= low) & (F.col(u) < low + width)).select(F.col(u).alias("_u"), F.col(key).alias("_k"))
+    tu, tk = inside.orderBy("_u", "_k").limit(left).orderBy(F.desc("_u"), F.desc("_k")).first()
     return (F.col(u) < F.lit(tu)) | ((F.col(u) == F.lit(tu)) & (F.col(key) <= F.lit(tk)))

@@ -3,16 +3,15 @@ rule-based churn rates and score AUCs."""
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabular_ml.functions.timecols import micros_between
-from tabular_ml.operators.encoding import TEXT_FEATURES, category_counts
+from tabular_ml.operators.encoding import NUMERIC_FEATURES, TEXT_FEATURES, category_counts, filled_number
 from tabular_ml.operators.extract import current_rows
 from tabular_ml.operators.metrics import binned_auc, exact_auc
-from tabular_ml.plans.common import labelled_customers, prepare_customers
+from tabular_ml.plans.common import labelled_customers
 from tabular_ml.plans.encoding import LABELLED_ROWS_SQL, PREPROCESS_CHURN_SQL
 from tabular_ml.plans.extract import CURRENT_CHURN_EXTRACT_SQL
 from tabular_ml.session import new_work_dir
@@ -180,28 +179,28 @@ def segment_churn_rates(spark: SparkSession, data_dir: str, band_months: int = 1
             .withColumn("churn_rate", F.col("churners") / F.col("customers")))
 
 
-SCORE_FEATURES = ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges"]
+def _numeric_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(feature, score, label): the numeric inputs as the encoding fills them, stacked."""
+    return labelled_customers(spark, data_dir).select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("feature"), filled_number(name).alias("score"))
+        for name in NUMERIC_FEATURES])).alias("e"), "label").select("e.feature", "e.score", "label")
 
 
-def _numeric_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(feature, score, label): the last four slots of the encoded vector, stacked."""
-    prep = prepare_customers(spark, data_dir, persist=False)
-    width = prep.encoding.width
-    arr = F.col("_f")
-    base = prep.encoded.select(vector_to_array("features").alias("_f"), "label")
-    return base.select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("feature"), arr.getItem(width - 4 + i).alias("score"))
-        for i, name in enumerate(SCORE_FEATURES)])).alias("e"), "label").select("e.feature", "e.score", "label")
+def _every_feature(aucs: DataFrame) -> DataFrame:
+    """One row per numeric input: without any customer, counts of 0 and no AUC."""
+    names = aucs.sparkSession.createDataFrame([(name,) for name in NUMERIC_FEATURES], "feature string")
+    return names.join(aucs, "feature", "left").fillna(0, ["positives", "negatives"])
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of each numeric input used as a churn score, ties counting one half."""
-    return exact_auc(_numeric_scores(spark, data_dir), "score", "label", ["feature"])
+    return _every_feature(exact_auc(_numeric_scores(spark, data_dir), "score", "label", ["feature"]))
 
 
 def approx_binned_auc(spark: SparkSession, data_dir: str, bins: int = 1000) -> DataFrame:
     """ROC AUC of each numeric input from at most ``bins`` quantile bins of its scores."""
-    return binned_auc(_numeric_scores(spark, data_dir), "score", "label", ["feature"], bins).select("feature", "auc")
+    aucs = binned_auc(_numeric_scores(spark, data_dir), "score", "label", ["feature"], bins)
+    return _every_feature(aucs).select("feature", "auc")
 
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:

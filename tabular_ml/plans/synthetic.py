@@ -11,7 +11,7 @@ from tabular_ml.operators.sampling import pick_smallest
 from tabular_ml.operators.synth import rule_label as add_rule_label
 from tabular_ml.operators.synth import synth_customers as generate
 from tabular_ml.plans.extract import CURRENT_CHURN_EXTRACT_SQL
-from tabular_ml.session import new_work_dir
+from tabular_ml.session import materialized, new_work_dir
 from tabular_ml.sources.csv_io import read_churn_csv, write_churn_csv_files
 from tabular_ml.sources.tables import CHURN_COLUMNS, read_table
 
@@ -47,7 +47,8 @@ def blank_smallest(df: DataFrame, u: str, key: str, column: str, one_in: int = 2
 def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank TotalCharges in exactly one current customer in twenty, chosen by a keyed hash."""
     cur = current_rows(read_table(spark, data_dir, "churn_records")).select("customerID", "TotalCharges")
-    cur = cur.withColumn("_u", keyed_uniform("missing", F.col("customerID")))
+    # Counting and picking read these rows several times; the extract is aggregated once.
+    cur = materialized(cur.withColumn("_u", keyed_uniform("missing", F.col("customerID"))), "totals")
     return blank_smallest(cur, "_u", "customerID", "TotalCharges").select("customerID", "TotalCharges", "picked")
 
 

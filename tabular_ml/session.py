@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -35,19 +36,33 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back, so later steps do not recompute it."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Target bytes per shuffle partition and per input split: large enough to amortize task
 # overhead, small enough to sort and aggregate within one executor core's memory share.
 PARTITION_BYTES = 128 * 1024 * 1024
+# Every map task reports the size of every shuffle partition to the driver, so beyond this many
+# partitions their number grows only with the square root of the input.
+EVEN_PARTITIONS = 8192
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def scale_settings(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
     """Runtime SQL settings for jobs reading about ``input_bytes`` of Parquet.
 
-    Shuffle partitions follow the data size (AQE then merges the small ones), skewed join
+    Shuffle partitions follow the data size up to about 1 TB and its square root from there
+    (about 82,000 for 100 TB); AQE merges the small ones.  Streams keep the number that they
+    start with for each state store, so start them in a session with its own setting.  Skewed join
     partitions are split, and the change-feed de-duplication state lives in RocksDB on local
     disk instead of the executor heap.
     """
-    partitions = max(200, -(-int(input_bytes) // partition_bytes) * 2)
+    even = -(-int(input_bytes) // partition_bytes)
+    partitions = max(200, even if even <= EVEN_PARTITIONS else math.ceil(math.sqrt(even * EVEN_PARTITIONS)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -55,8 +70,7 @@ def scale_settings(input_bytes: int, partition_bytes: int = PARTITION_BYTES) ->
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
     }
 
 

@@ -9,9 +9,11 @@ from tabular_ml.sources.tables import CHURN_COLUMNS, CHURN_SCHEMA
 # Writer and reader options that make a round trip exact: no whitespace trimming, fields with
 # commas or quotes quoted, an unquoted empty field for null, a quoted empty field ("") for an
 # empty string, and NaN spelled 'NaN'.  The reader's null marker is a character that cannot
-# occur in the files, so only unquoted empty fields become null.
+# occur in the files, so only unquoted empty fields become null.  Values may hold line breaks, so
+# a file is read by one task; the writer keeps files small instead.
 _NULL_MARK = "\u0000"
 _WRITE_OPTIONS = {
+    "maxRecordsPerFile": "1000000",
     "header": "true",
     "nullValue": "",
     "emptyValue": "\"\"",
@@ -29,6 +31,7 @@ _READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "escape": "\"",
     "mode": "FAILFAST",
+    "multiLine": "true",
     "encoding": "UTF-8",
 }
 

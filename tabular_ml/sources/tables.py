@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The nine columns of a delivered churn file, in file order.
@@ -43,12 +42,6 @@ UPDATES_SCHEMA = T.StructType(
     + [f for f in CHURN_SCHEMA.fields if f.name != "customerID"]
 )
 
-CSV_LINES_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()),
-])
-
 _COLUMNS = {
     "churn_records": RECORD_COLUMNS,
     "active_accounts": ACCOUNT_COLUMNS,
@@ -66,8 +59,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     cols = _COLUMNS.get(name)
     return df.select(*cols) if cols else df
-
-
-def is_missing(col) -> F.Column:
-    """True for null, and for NaN in floating-point columns."""
-    return col.isNull() | F.isnan(col)

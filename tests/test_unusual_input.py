@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from tabular_ml.operators.encoding import as_array, fit_encoding
-from tabular_ml.operators.metrics import exact_auc
-from tabular_ml.operators.selection import slice_slots
-from tabular_ml.session import work_root
-from tabular_ml.sources.tables import UPDATES_SCHEMA
+from tabular_ml.functions.stats import chi2_upper_tail
+from tabular_ml.operators.metrics import binned_auc, exact_auc
+from tabular_ml.operators.sampling import pick_smallest
+from tabular_ml.operators.selection import approx_slot_cardinality, chi_square, chi_square_encoded, slice_slots
+from tabular_ml.session import scale_settings, work_root
+from tabular_ml.sources.csv_io import read_churn_csv, write_churn_csv_files
+from tabular_ml.sources.tables import CHURN_SCHEMA, UPDATES_SCHEMA
 from tabular_ml.streaming.updates import CustomerTable
 
 
@@ -67,3 +73,63 @@ def test_replayed_compaction_gives_the_same_table(spark, scratch):
             assert {r["customerID"] for r in table.current().collect()} == {"CUST1", "CUST2"}
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_raw_counts_test_the_encoded_slots(spark):
+    rows = spark.createDataFrame(
+        [("a", None, 1.0, None, 1.0), ("a", "x", 2.0, 3.0, 0.0), ("", "x", 2.0, float("nan"), 0.0), (None, "x", 5.0, 0.0, 1.0),
+         ("b", "x", 5.0, 3.0, 0.0), ("b", "x", 1.0, 4.0, 0.0)], "kind string, same string, size double, cost double, label double")
+    columns = ["kind", "same"], ["size", "cost"], {"cost": 0.0}
+    encoding = fit_encoding(rows, *columns)
+    vectors = {r["slot"]: r for r in chi_square(encoding.transform(rows)).collect()}
+    raw = {r["slot"]: r for r in chi_square_encoded(rows, *columns).collect()}
+    assert {s: r["name"] for s, r in raw.items()} == {s: name for s, _, _, name in encoding.slots()}
+    for slot, r in vectors.items():
+        assert raw[slot]["dof"] == r["dof"]
+        assert raw[slot]["statistic"] == pytest.approx(r["statistic"], abs=1e-9)
+    widths = {r["slot"]: r["approx_distinct"] for r in approx_slot_cardinality(rows, *columns).collect()}
+    assert widths == {0: 2, 1: 2, 2: 2, 3: 2, 4: 3, 5: 3}
+
+
+def test_thousands_of_categories_are_tested_without_vectors(spark):
+    rows = spark.range(60_000).select(F.concat(F.lit("v"), F.col("id") % 20_000).alias("kind"),
+                                      (F.col("id") % 3 == 0).cast("double").alias("label"))
+    found = chi_square_encoded(rows, ["kind"], [], {})
+    assert found.count() == 20_000 and found.agg(F.max("dof")).first()[0] == 1
+
+
+def test_tail_is_continuous_where_its_method_changes():
+    a = 1e6
+    for x in (a - 3000, a, a + 3000):
+        step = math.exp(a * math.log(x) - x - math.lgamma(a + 1))  # Q(a + 1, x) - Q(a, x)
+        assert chi2_upper_tail(2 * x, 2 * a + 2) - chi2_upper_tail(2 * x, 2 * a) == pytest.approx(step, abs=2e-9)
+
+
+def test_binned_auc_bounds_its_error_on_skewed_scores(spark):
+    # Nine rows in ten share one score; the others are all different.
+    rows = spark.range(50_000).select(
+        F.when(F.col("id") % 10 > 0, 0.5).otherwise(F.col("id") / 50_000).alias("s"),
+        (F.xxhash64("id") % 3 == 0).cast("double").alias("y"))
+    exact, near = exact_auc(rows, "s", "y").first()["auc"], binned_auc(rows, "s", "y").first()["auc"]
+    assert near == pytest.approx(exact, abs=0.002)
+    assert binned_auc(rows.limit(0), "s", "y").first()["auc"] is None
+
+
+def test_smallest_rows_are_found_through_several_histograms(spark):
+    rows = spark.range(3000).select("id", (F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)).alias("u"))
+    wanted = sorted((r["u"], r["id"]) for r in rows.collect())[:777]
+    picked = rows.where(pick_smallest(rows, "u", "id", 777, buckets=4, sorted_rows=5)).collect()
+    assert sorted((r["u"], r["id"]) for r in picked) == wanted
+
+
+def test_csv_keeps_line_breaks_quotes_and_outer_spaces(spark, scratch):
+    values = ["a\nb", "a\r\nb", ' "x", ', "", None, " ", "é\r"]
+    rows = spark.createDataFrame([(f"C{i}", v, 0, 1, None, "No", 0.1, None, "No") for i, v in enumerate(values)], CHURN_SCHEMA)
+    write_churn_csv_files(rows, f"{scratch}/csv")
+    back = read_churn_csv(spark, f"{scratch}/csv").collect()
+    assert {r["customerID"]: r["gender"] for r in back} == {f"C{i}": v for i, v in enumerate(values)}
+
+
+def test_partition_count_stays_workable_for_large_inputs():
+    counts = [int(scale_settings(size)["spark.sql.shuffle.partitions"]) for size in (10 ** 9, 10 ** 12, 10 ** 14)]
+    assert counts[0] == 200 and 7000 < counts[1] < 8000 and 70_000 < counts[2] < 90_000
