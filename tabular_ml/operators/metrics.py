@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _bucket_expr(bounds_col: str, score_col: str, size: int) -> Column:
+def bucket_of(bounds_col: str, score_col: str, size: int) -> Column:
     """Index of the first bound >= score (binary search over a sorted array)."""
     steps = max(1, math.ceil(math.log2(size + 1)) + 1)
     return F.expr(
@@ -93,7 +93,7 @@ def exact_auc(df: DataFrame, score: str, label: str, by: list[str] | tuple = (),
             buckets = max(256, -(-distinct // DISTINCT_PER_RANGE))
         cuts = _quantile_cuts(spark, counts, by, buckets)
         ranged = _with_cuts(counts, cuts, by)
-        ranged = ranged.withColumn("_b", _bucket_expr("_bounds", "_s", buckets)).drop("_bounds")
+        ranged = ranged.withColumn("_b", bucket_of("_bounds", "_s", buckets)).drop("_bounds")
         per_range = ranged.groupBy(*by, "_b").agg(F.sum("_n").alias("_nb"))
         before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
         offsets = per_range.select(*by, "_b", F.coalesce(F.sum("_nb").over(before), F.lit(0)).alias("_off"))
@@ -122,7 +122,7 @@ def binned_auc(df: DataFrame, score: str, label: str, by: list[str] | tuple = ()
     spark = df.sparkSession
     usable = _usable_scores(df, score, label, by)
     cuts = _quantile_cuts(spark, usable, by, bins)
-    per_bin = (_with_cuts(usable, cuts, by).withColumn("_b", _bucket_expr("_bounds", "_s", bins))
+    per_bin = (_with_cuts(usable, cuts, by).withColumn("_b", bucket_of("_bounds", "_s", bins))
                .groupBy(*by, "_b").agg(*_class_counts()))
     before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     below = F.coalesce(F.sum("_n").over(before), F.lit(0))

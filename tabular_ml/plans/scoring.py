@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabular_ml.operators.encoding import fit_encoding
+from tabular_ml.operators.drift import score_drift as compare_scores
+from tabular_ml.operators.encoding import TEXT_FEATURES, fit_encoding
 from tabular_ml.operators.sampling import split_part
 from tabular_ml.operators.scoring import fit_unit, load_unit, save_unit, score_rows
 from tabular_ml.plans.common import labelled_customers
 from tabular_ml.plans.merge import merged_customers
 from tabular_ml.session import new_work_dir
+from tabular_ml.sources.reports import read_report, write_report
 from tabular_ml.sources.tables import read_table
 
 
@@ -33,6 +35,25 @@ def score_active_accounts(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{root}/scores")
 
 
+def score_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Churn scores of active accounts against those of the labelled customers, per category.
+
+    Flags categories that the model never saw or whose scores have moved, so that an outdated
+    encoding is noticed.  The unit, the scores and the report ``score_drift`` are written under ``out_dir``.
+    """
+    root = out_dir or new_work_dir(spark, "score_drift")
+    unit = load_unit(fit_churn_unit(spark, data_dir, f"{root}/model"))
+    groups = [score_rows(unit, rows, keep=TEXT_FEATURES).withColumn("active", F.lit(active))
+              for rows, active in ((labelled_customers(spark, data_dir), False),
+                                   (read_table(spark, data_dir, "active_accounts"), True))]
+    groups[0].unionByName(groups[1]).write.mode("overwrite").parquet(f"{root}/scores")
+    stacked = spark.read.parquet(f"{root}/scores").select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in TEXT_FEATURES])).alias("_v"),
+        "active", F.col("probability").alias("score")).select("_v.*", "active", "score")
+    write_report(compare_scores(stacked), root, "score_drift")
+    return read_report(spark, root, "score_drift")
+
+
 def score_merged_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Churn probability of every customer still on the books after the feed is merged.
 
