@@ -47,6 +47,14 @@ def current_rows(df: DataFrame, key: str = "customerID", time: str = "extracted_
     return bounds.where(_single_version(values)).select(*[out[c].alias(c) for c in df.columns])
 
 
+def single_versions(df: DataFrame, key: str = "customerID", time: str = "extracted_at") -> DataFrame:
+    """One row per key and time, where exactly one distinct row has them; others are left out."""
+    values = [c for c in df.columns if c not in (key, time)]
+    bounds = df.groupBy(key, time).agg(F.max(F.struct(*values)).alias("_hi"), F.min(F.struct(*values)).alias("_lo"))
+    return bounds.where(_single_version(values)).select(
+        *[F.col(c) if c in (key, time) else F.col(f"_hi.{c}").alias(c) for c in df.columns])
+
+
 def conflicting_keys(df: DataFrame, key: str = "customerID", time: str = "extracted_at") -> DataFrame:
     """Keys whose latest time holds several distinct rows: (key, time, versions >= 2)."""
     bounds, values = _latest_bounds(df, key, time)

@@ -132,6 +132,23 @@ def binned_auc(df: DataFrame, score: str, label: str, by: list[str] | tuple = ()
     return _auc_frame(spark, df, by, result.collect())
 
 
+def threshold_counts(df: DataFrame, score: str, label: str, by: list[str], thresholds: list[float]) -> DataFrame:
+    """Hits and false alarms per group when rows scoring above each threshold are flagged.
+
+    Returns (by..., threshold, positives, negatives, true_positives, false_positives, precision,
+    recall, f1), a ratio without a base being null.  All thresholds are counted in one pass.
+    """
+    flagged = [F.struct(F.lit(t).alias("threshold"),
+                        F.count_if((F.col("_s") > t) & (F.col("_y") == 1.0)).alias("true_positives"),
+                        F.count_if((F.col("_s") > t) & (F.col("_y") == 0.0)).alias("false_positives")) for t in thresholds]
+    counts = (_usable_scores(df, score, label, by).groupBy(*by).agg(*_class_counts(), F.array(*flagged).alias("_t"))
+              .select(*by, F.col("_p").alias("positives"), F.col("_n").alias("negatives"), F.explode("_t").alias("_t")))
+    hits, alarms = F.col("true_positives"), F.col("true_positives") + F.col("false_positives")
+    return (counts.select(*by, "_t.threshold", "positives", "negatives", "_t.true_positives", "_t.false_positives")
+            .withColumns({"precision": F.try_divide(hits, alarms), "recall": F.try_divide(hits, F.col("positives")),
+                          "f1": F.try_divide(2 * hits, alarms + F.col("positives"))}))
+
+
 def _auc_frame(spark: SparkSession, df: DataFrame, by: list[str], rows) -> DataFrame:
     fields = [df.schema[c] for c in by] + [
         T.StructField("positives", T.LongType()), T.StructField("negatives", T.LongType()),

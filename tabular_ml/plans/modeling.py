@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabular_ml.operators.metrics import exact_auc
+from tabular_ml.operators.metrics import exact_auc, threshold_counts
 from tabular_ml.operators.models import (FAMILIES, effective_settings, make_estimator,
                                          positive_probability)
 from tabular_ml.operators.tuning import (Candidate, cross_validated_scores,
                                          grid_search as run_grid_search, pick_winners)
 from tabular_ml.plans.common import Prepared, prepare_customers
 from tabular_ml.session import new_work_dir
-from tabular_ml.sources.reports import write_report
+from tabular_ml.sources.reports import read_report, write_report
 
 
 def _held_out_auc(model, test: DataFrame) -> float | None:
@@ -104,6 +104,24 @@ def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def threshold_tradeoff(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Precision and recall of the four families on held-out customers at thresholds 0.1 to 0.9.
+
+    Shows how many customers to contact for a wanted share of churners.  Stored as a report.
+    """
+    root, scored = report_dir or new_work_dir(spark, "thresholds"), None
+    prep = prepare_customers(spark, data_dir)
+    try:
+        for family in FAMILIES:
+            part = make_estimator(family).fit(prep.train()).transform(prep.test()).select(
+                F.lit(family).alias("family"), positive_probability("probability").alias("score"), "label")
+            scored = part if scored is None else scored.unionByName(part)
+        write_report(threshold_counts(scored, "score", "label", ["family"], [k / 10 for k in range(1, 10)]), root, "thresholds")
+    finally:
+        prep.release()
+    return read_report(spark, root, "thresholds")
+
+
 def cross_validated_auc(spark: SparkSession, data_dir: str, parallelism: int | None = None) -> DataFrame:
     """Per fold: rows fitted on, rows evaluated and the AUC of the default logistic model."""
     prep = prepare_customers(spark, data_dir)
