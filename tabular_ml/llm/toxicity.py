@@ -27,15 +27,14 @@ _LETTER = np.array([_EDGE if PUNCTUATION[b] or 48 <= b < 58 else b + 32 * (65 <=
 _GAPS = _LETTER == _EDGE
 
 
-def word_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The n-gram buckets of each different word of each text.
+def word_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The n-gram buckets of each different word in the texts, and the words of each text.
 
-    Returns the buckets, where each word starts in them, the words' text numbers and hashes.
+    Returns the buckets, where each different word starts in them and its hash, then for every word
+    of every text its number among the different ones and its text's number.
     """
     found = words(column, _GAPS, lower=True)
-    owner = found.owner()
-    _, keep = np.unique(mix(found.hashes) ^ mix(owner.astype(np.uint64), 3), return_index=True)
-    keep.sort()
+    different, keep, word = np.unique(found.hashes, return_index=True, return_inverse=True)
     start, size = found.start[keep], (found.end - found.start)[keep]
     # Every word with an edge before and after, one behind the other.
     first = np.concatenate([[0], np.cumsum(size + 2)])
@@ -52,7 +51,7 @@ def word_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
             places.append(at)
     order = np.argsort(np.concatenate(places), kind="stable")
     grams, places = np.concatenate(grams)[order], np.concatenate(places)[order]
-    return grams, np.searchsorted(places, first[:-1]), owner[keep], found.hashes[keep]
+    return grams, np.searchsorted(places, first[:-1]), different, word, found.owner()
 
 
 def _averages(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -76,40 +75,56 @@ class ToxicityModel:
     def fit(self, texts: pa.Array, toxic: np.ndarray, epochs: int = 12, batch: int = 128, rate: float = 0.5,
             seed: int = 5) -> ToxicityModel:
         """Train on texts with labels 0 or 1, by AdaGrad on the log loss of whole texts."""
-        parts = []
+        parts, vocabulary, grams, sizes = [], np.zeros(0, np.uint64), [], []
         order = np.random.default_rng(seed).permutation(len(texts))
         for i in range(0, len(order), batch):
             rows = order[i:i + batch]
-            grams, starts, owner, _ = word_grams(texts.take(pa.array(rows)))
+            found, starts, different, word, owner = word_grams(texts.take(pa.array(rows)))
             if len(starts):
-                parts.append((grams, starts, owner, toxic[rows]))
+                owner, word = np.divmod(np.unique(owner * len(starts) + word), len(starts))  # each word once a text
+                parts.append((different, word.astype(np.int32), owner.astype(np.int32), toxic[rows]))
+                new = ~np.isin(different, vocabulary)  # n-grams are kept once for each word of all texts
+                vocabulary = np.append(vocabulary, different[new])
+                counts = np.diff(np.append(starts, len(found)))
+                grams.append(found[np.repeat(new, counts)])
+                sizes.append(counts[new])
+        if not parts:
+            return self
+        grams, sizes, by_hash = np.concatenate(grams), np.concatenate(sizes), np.argsort(vocabulary)
+        first = np.cumsum(sizes) - sizes
+        # einsum, as these products are too small to gain from the many threads that @ would start.
         seen_v, seen_w = np.full(BUCKETS, 1e-6), np.full(self.weights.shape, 1e-6)
         for _ in range(epochs):
-            for grams, starts, owner, label in parts:
+            for different, word, owner, label in parts:
+                known = by_hash[np.searchsorted(vocabulary, different, sorter=by_hash)]
+                size = sizes[known]
+                starts = np.cumsum(size) - size
+                buckets = grams[np.repeat(first[known] - starts, size) + np.arange(size.sum())]
                 along = self.weights[:, 1] - self.weights[:, 0]
-                odds = _averages((self.vectors @ along)[grams], starts) + self.bias[1] - self.bias[0]
+                odds = _averages(np.einsum("ij,j", self.vectors, along)[buckets], starts) + self.bias[1] - self.bias[0]
                 p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-                clean = np.exp(np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-9)), len(label)))
+                clean = np.exp(np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-9))[word], len(label)))
                 # Slope of the log loss by each word's log odds.
                 text_slope = np.where(label == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0)
-                slope = text_slope[owner] * p / len(label)
-                sizes = np.diff(np.append(starts, len(grams)))
-                by_gram = np.bincount(grams, np.repeat(slope / sizes, sizes), BUCKETS)
-                toward = by_gram @ self.vectors
+                slope = np.bincount(word, text_slope[owner], len(starts)) * p / len(label)
+                by_gram = np.bincount(buckets, np.repeat(slope / size, size), BUCKETS)
+                used = np.flatnonzero(by_gram)
+                by_gram = by_gram[used]
+                toward = np.einsum("i,ij", by_gram, self.vectors[used])
                 step_w = np.stack([-toward, toward], 1)
-                seen_v += by_gram ** 2
+                seen_v[used] += by_gram ** 2
                 seen_w += step_w ** 2
-                self.vectors -= rate * (by_gram / np.sqrt(seen_v))[:, None] * along / max(along @ along, 1e-9)
+                self.vectors[used] -= rate * (by_gram / np.sqrt(seen_v[used]))[:, None] * along / max(along @ along, 1e-9)
                 self.weights -= 0.02 * rate * step_w / np.sqrt(seen_w)
         return self
 
 
 def score_texts(column: pa.Array, gram_scores: np.ndarray, bias: float) -> np.ndarray:
     """The probability of the most toxic word of each text; 0 for texts without words."""
-    grams, starts, owner, _ = word_grams(column)
+    grams, starts, _, word, owner = word_grams(column)
     top = np.full(len(column), -np.inf)
     if len(starts):
-        np.maximum.at(top, owner, _averages(gram_scores[grams], starts) + bias)
+        np.maximum.at(top, owner, (_averages(gram_scores[grams], starts) + bias)[word])
     return 1 / (1 + np.exp(-np.clip(top, -700, 700)))
 
 
@@ -130,8 +145,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, see
             .limit(max_rows).toArrow().combine_chunks())
     model = ToxicityModel(seed)
     if rows.num_rows:
-        text = rows.column("text").combine_chunks()
-        model.fit(text, rows.column("toxic").to_numpy())
+        model.fit(rows.column("text").chunk(0), rows.column("toxic").to_numpy())
     return model
 
 
