@@ -2,13 +2,14 @@
 
 Both sides are turned into templates: numbers, units and names become typed placeholders and the
 rest is folded to bare lower-case words.  Windows of template words are matched by a hash join.
-A match then needs its exchanged values to be consistent: one value of the item stands for one
-value of the document throughout.  All steps are column expressions and joins.
+Matched windows near each other make up a copy, also if words were added or left out between them.
+Its exchanged values must be consistent: one value of the item stands for one value of the document
+throughout.  All steps are column expressions and joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 8
@@ -21,19 +22,28 @@ UNITS = ["mm", "cm", "m", "km", "in", "ft", "mi", "mg", "g", "kg", "lb", "ml", "
 NUMBER, UNIT, NAME = "0", "0u", "0n"
 
 
+# White space with all words behind it that have neither letters nor digits.
+_GAP = r"[\s\p{Z}]++(?:[^\s\p{Z}\p{L}\p{N}]++(?:[\s\p{Z}]++|$))*+"
+
+
+def _spaced(text: Column) -> Column:
+    """The text with one space between words, without words of punctuation only."""
+    return F.trim(F.regexp_replace(F.concat(F.lit(" "), text), _GAP, " "))
+
+
 def template(text: Column) -> Column:
     """Words of a text as an array, with typed placeholders; as many entries as ``raw_words`` has.
 
     A name is a capitalised word after a word that does not end a sentence.
     """
-    text = F.regexp_replace(text, r"(?<=[\p{L},;] )\p{Lu}\S*", NAME)
+    text = F.regexp_replace(_spaced(text), r"(?<=[\p{L},;] )\p{Lu}\S*", NAME)
     text = F.regexp_replace(text, rf"(?<=[0-9] )(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", UNIT)
     text = F.regexp_replace(text, r"(?<!\S)[^\s\p{L}\p{N}]*[1-9][0-9.,:/%-]*(?!\S)", NUMBER)
-    return F.split(F.lower(F.regexp_replace(text, r"[^\s\p{L}\p{N}]+", "")), r"\s")
+    return F.split(F.lower(F.regexp_replace(text, r"[^\s\p{L}\p{N}]+", "")), " ")
 
 
 def raw_words(text: Column) -> Column:
-    return F.split(text, r"\s")
+    return F.split(_spaced(text), " ")
 
 
 def _windows(words: Column, size: int) -> Column:
@@ -42,14 +52,43 @@ def _windows(words: Column, size: int) -> Column:
     return F.when(F.size(words) >= size, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size))))
 
 
+def _one_to_one(values: Column) -> Column:
+    """Whether no value of either side stands for two of the other; ``values`` are distinct pairs."""
+    return ((F.size(F.array_distinct(values["ours"])) == F.size(values))
+            & (F.size(F.array_distinct(values["theirs"])) == F.size(values)))
+
+
+def _runs(pairs: DataFrame, window: int) -> DataFrame:
+    """For each shift between item and document, the item's windows found there and their values.
+
+    ``pairs`` has the words of both sides and ``shifts``.  Shifts whose values contradict each other
+    are left out.
+    """
+    bare = lambda w: F.lower(F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
+    at_shift = pairs.withColumn("shift", F.explode("shifts")).drop("shifts")
+    side_by_side = F.transform(F.sequence(F.lit(0), F.size("item_words") - 1), lambda p: F.struct(
+        p.alias("at"), F.get("item_words", p).alias("kind"),
+        F.coalesce(F.get("item_words", p) == F.get("doc_words", p + F.col("shift")), F.lit(False)).alias("same"),
+        bare(F.get("item_raw", p)).alias("ours"), bare(F.get("doc_raw", p + F.col("shift"))).alias("theirs")))
+    whole = F.filter(F.sequence(F.lit(0), F.size("words") - window),
+                     lambda w: F.forall(F.slice("words", w + 1, window), lambda x: x["same"]))
+    slots = F.filter("words", lambda x: x["kind"].isin(NUMBER, UNIT, NAME)
+                     & F.exists("windows", lambda w: x["at"].between(w, w + window - 1)))
+    values = F.array_distinct(F.transform(slots, lambda x: F.struct(x["ours"].alias("ours"), x["theirs"].alias("theirs"))))
+    return (at_shift.withColumn("words", side_by_side).withColumn("windows", whole).where(F.size("windows") > 0)
+            .select("doc_id", "item_id", "text_hash", "shift", F.size("words").alias("n"), "windows", values.alias("values"))
+            .where(_one_to_one(F.col("values"))))
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
                            least_share: float = 0.5) -> DataFrame:
     """Pairs of documents and benchmark items that they contain.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored.  Returns
-    doc_id, item_id, share (of the item's windows found in a row in the document) and exact (false
-    if values were exchanged).  Items shorter than ``window`` words are not searched.  Rows with a
-    null id or text match nothing; repeated rows count once.
+    doc_id, item_id, share (of the item's windows found near each other in the document) and exact
+    (false if values were exchanged).  Words may be missing or added between the windows, up to half
+    the item's length.  Items shorter than ``window`` words are not searched.  Rows with a null id or
+    text match nothing; repeated rows count once.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     items = items.withColumn("item_words", template(F.col("text")))
@@ -58,29 +97,28 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     found = (docs.where("doc_id is not null and text is not null")
              .select("doc_id", template(F.col("text")).alias("words"))
              .select("doc_id", F.posexplode(_windows(F.col("words"), window)).alias("at", "window")))
-    runs = (found.join(wanted, "window")
-            .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-            .agg((F.count_distinct("item_at") / (F.first("n") - window + 1)).alias("share"))
-            .where(F.col("share") >= least_share))
-
-    # The values behind the placeholders, side by side, where item and document overlap.
-    first = F.greatest(-F.col("shift"), F.lit(0))
-    length = F.least(F.size("item_words") - first, F.size("doc_words") - F.col("shift") - first)
-    pairs = F.arrays_zip(F.slice("item_words", first + 1, length).alias("kind"),
-                         F.slice("item_raw", first + 1, length).alias("ours"),
-                         F.slice("doc_raw", F.col("shift") + first + 1, length).alias("theirs"),
-                         F.slice("doc_words", F.col("shift") + first + 1, length).alias("their_kind"))
-    slots = F.filter(pairs, lambda p: p["kind"].isin(NUMBER, UNIT, NAME) & (p["kind"] == p["their_kind"]))
-    bare = lambda w: F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
-    values = F.array_distinct(F.transform(slots, lambda p: F.struct(bare(p["ours"]).alias("ours"),
-                                                                    bare(p["theirs"]).alias("theirs"))))
-    one_to_one = ((F.size(F.array_distinct(F.col("values.ours"))) == F.size("values"))
-                  & (F.size(F.array_distinct(F.col("values.theirs"))) == F.size("values")))
-    return (runs.join(items.select("item_id", "item_words", raw_words(F.col("text")).alias("item_raw")), "item_id")
-            .join(docs.select("doc_id", F.col("text").alias("doc_text")), "doc_id")
-            .withColumns({"doc_raw": raw_words(F.col("doc_text")), "doc_words": template(F.col("doc_text"))})
-            .select("doc_id", "item_id", "share", values.alias("values"))
-            .where(one_to_one)
-            .groupBy("doc_id", "item_id")
-            .agg(F.max("share").alias("share"),
-                 F.max(F.forall("values", lambda p: p["ours"] == p["theirs"])).alias("exact")))
+    likely = (found.join(wanted, "window").groupBy("doc_id", "item_id")
+              .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"),
+                   (F.size(F.collect_set("item_at")) / (F.first("n") - window + 1)).alias("share"))
+              .where(F.col("share") >= least_share).drop("share"))
+
+    pairs = (likely.join(items.select("item_id", "item_words", raw_words(F.col("text")).alias("item_raw")), "item_id")
+             .join(docs.select("doc_id", F.col("text").alias("doc_text")), "doc_id")
+             .select("doc_id", "item_id", "shifts", "item_words", "item_raw", F.xxhash64("doc_text").alias("text_hash"),
+                     template(F.col("doc_text")).alias("doc_words"), raw_words(F.col("doc_text")).alias("doc_raw")))
+    # Every run takes in those around it, longest first, whose values agree with what it has.
+    near = (Window.partitionBy("doc_id", "item_id", "text_hash").orderBy(2 * F.col("shift") / F.col("n"))
+            .rangeBetween(-1, 1))
+    around = F.collect_list(F.struct((-F.size("windows")).alias("order"), "shift", "windows", "values")).over(near)
+
+    def take_in(run: Column, other: Column) -> Column:
+        values = F.array_union(run["values"], other["values"])
+        both = F.struct(F.array_union(run["windows"], other["windows"]).alias("windows"), values.alias("values"))
+        return F.when(_one_to_one(values), both).otherwise(run)
+
+    return (_runs(pairs, window).withColumn("around", F.array_sort(around))
+            .withColumn("copy", F.aggregate("around", F.struct("windows", "values"), take_in))
+            .select("doc_id", "item_id", (F.size("copy.windows") / (F.col("n") - window + 1)).alias("share"),
+                    F.forall("copy.values", lambda v: v["ours"] == v["theirs"]).alias("exact"))
+            .where(F.col("share") >= least_share)
+            .groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("exact").alias("exact")))

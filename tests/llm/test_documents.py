@@ -100,6 +100,28 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert sorted((r["doc_id"], r["item_id"], r["exact"]) for r in found.collect()) == [(1, 7, True), (2, 7, False)]
 
 
+def leaks(spark, docs, items):
+    found = contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"),
+                                   spark.createDataFrame(items, "item_id long, text string"))
+    return sorted((r["doc_id"], r["item_id"], r["exact"]) for r in found.collect())
+
+
+def test_benchmark_items_are_found_with_words_added_or_left_out(spark):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(38)]
+    item, middle = " ".join(words), " ".join(words[:19])
+    far = " ".join([*words[:19], *["other"] * 60, *words[19:]])
+    docs = [(1, item.replace(middle, f"{middle} added")), (2, " ".join(words[:18] + words[19:])),
+            (3, item.replace(middle, f"{middle} \n\n")), (4, item.replace(middle, f"{middle} -")), (5, far)]
+    assert leaks(spark, docs, [(7, item)]) == [(i, 7, True) for i in (1, 2, 3, 4)]
+
+
+def test_items_that_repeat_themselves_are_found(spark):
+    item = "so " + " and ".join(f"then {name} has {n} red apples" for name, n in
+                                [("Anna", 12), ("Ben", 5), ("Carl", 7), ("Dora", 9), ("Emil", 3)])
+    docs = [(1, item), (2, item.replace("Carl has", "Carl really has")), (3, item.replace("Anna", "Maria"))]
+    assert leaks(spark, docs, [(7, item)]) == [(1, 7, True), (2, 7, True), (3, 7, False)]
+
+
 def test_equal_texts_have_equal_fingerprints(spark):
     found = {r["doc_id"]: r["fingerprint"] for r in
              add_fingerprints(spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, "d e f"), (4, None), (5, "")],
