@@ -1,7 +1,7 @@
 """Find benchmark items in documents, also when their numbers, names or units were exchanged.
 
-Both sides are turned into templates: numbers, units and names become typed placeholders and the
-rest is folded to bare lower-case words.  Windows of template words are matched by a hash join.
+Both sides are turned into templates: numbers and units, and in a second template names, become typed
+placeholders, and the rest is folded to bare lower-case words.  Windows of template words are matched by a hash join.
 Matched windows near each other make up a copy, also if words were added or left out between them.
 Its exchanged values must be consistent: one value of the item stands for one value of the document
 throughout.  All steps are column expressions and joins.
@@ -31,25 +31,38 @@ def _spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.concat(F.lit(" "), text), _GAP, " "))
 
 
-def template(text: Column) -> Column:
-    """Words of a text as an array, with typed placeholders; as many entries as ``raw_words`` has.
+def templates(text: Column) -> Column:
+    """Words of a text with typed placeholders, as ``plain`` and ``named``; each has as many as ``raw_words``.
 
-    A name is a capitalised word after a word that does not end a sentence.
+    ``plain`` keeps names and ignores case.  In ``named`` each capitalised word is a name, as the first
+    word of a sentence may be one.
     """
-    text = F.regexp_replace(_spaced(text), r"(?<=[\p{L},;] )\p{Lu}\S*", NAME)
+    text = F.regexp_replace(_spaced(text), r"(?<!\S)[^\s\p{L}]++(?!\S)", NUMBER)
     text = F.regexp_replace(text, rf"(?<=[0-9] )(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", UNIT)
-    text = F.regexp_replace(text, r"(?<!\S)[^\s\p{L}\p{N}]*[1-9][0-9.,:/%-]*(?!\S)", NUMBER)
-    return F.split(F.lower(F.regexp_replace(text, r"[^\s\p{L}\p{N}]+", "")), " ")
+    named = F.regexp_replace(text, r"(?<!\S)[^\s\p{L}\p{N}]*+\p{Lu}\S*+", NAME)
+    fold = lambda t: F.split(F.lower(F.regexp_replace(t, r"[^\s\p{L}\p{N}]+", "")), " ")
+    return F.struct(fold(text).alias("plain"), fold(named).alias("named"))
 
 
 def raw_words(text: Column) -> Column:
     return F.split(_spaced(text), " ")
 
 
-def _windows(words: Column, size: int) -> Column:
-    """Hashes of all windows of ``size`` words."""
-    starts = F.sequence(F.lit(1), F.size(words) - size + 1)
-    return F.when(F.size(words) >= size, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size))))
+def _windows(texts: DataFrame, key: str, size: int) -> DataFrame:
+    """Hashes of all windows of ``size`` words in both templates, with ``key``, ``at`` and the number of words ``n``."""
+    def hashes(words: str) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.xxhash64(F.slice(words, i, size)))
+
+    word_hashes = lambda words: F.transform(words, lambda w: F.xxhash64(w))
+    return (texts.select(key, templates(F.col("text")).alias("words"))
+            .select(key, word_hashes("words.plain").alias("plain"), word_hashes("words.named").alias("named"))
+            .where(F.size("plain") >= size)
+            .select(key, F.size("plain").alias("n"), hashes("plain").alias("plain"), hashes("named").alias("named"))
+            # Windows without names are the same in both.
+            .select(key, "n", F.posexplode(F.concat("plain", F.zip_with("plain", "named", lambda a, b: F.nullif(b, a))))
+                    .alias("at", "window"))
+            .where("window is not null")
+            .withColumn("at", F.col("at") % (F.col("n") - size + 1)))
 
 
 def _one_to_one(values: Column) -> Column:
@@ -62,22 +75,43 @@ def _runs(pairs: DataFrame, window: int) -> DataFrame:
     """For each shift between item and document, the item's windows found there and their values.
 
     ``pairs`` has the words of both sides and ``shifts``.  Shifts whose values contradict each other
-    are left out.
+    are left out.  The first word of a sentence may be no name: if it contradicts the others, it only
+    counts as a changed word.
     """
     bare = lambda w: F.lower(F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
     at_shift = pairs.withColumn("shift", F.explode("shifts")).drop("shifts")
-    side_by_side = F.transform(F.sequence(F.lit(0), F.size("item_words") - 1), lambda p: F.struct(
-        p.alias("at"), F.get("item_words", p).alias("kind"),
-        F.coalesce(F.get("item_words", p) == F.get("doc_words", p + F.col("shift")), F.lit(False)).alias("same"),
-        bare(F.get("item_raw", p)).alias("ours"), bare(F.get("doc_raw", p + F.col("shift"))).alias("theirs")))
-    whole = F.filter(F.sequence(F.lit(0), F.size("words") - window),
-                     lambda w: F.forall(F.slice("words", w + 1, window), lambda x: x["same"]))
-    slots = F.filter("words", lambda x: x["kind"].isin(NUMBER, UNIT, NAME)
-                     & F.exists("windows", lambda w: x["at"].between(w, w + window - 1)))
-    values = F.array_distinct(F.transform(slots, lambda x: F.struct(x["ours"].alias("ours"), x["theirs"].alias("theirs"))))
-    return (at_shift.withColumn("words", side_by_side).withColumn("windows", whole).where(F.size("windows") > 0)
-            .select("doc_id", "item_id", "text_hash", "shift", F.size("words").alias("n"), "windows", values.alias("values"))
-            .where(_one_to_one(F.col("values"))))
+
+    def side_by_side(p: Column) -> Column:
+        q = p + F.col("shift")
+        plain, named = F.get("item_words.plain", p), F.get("item_words.named", p)
+        same_plain = F.coalesce(plain == F.get("doc_words.plain", q), F.lit(False))
+        same_named = F.coalesce(named == F.get("doc_words.named", q), F.lit(False))
+        opens = (named == NAME) & ~F.coalesce(F.get("item_raw", p - 1).rlike(r"[\p{L}\p{N},;]$"), F.lit(False))
+        return F.struct(p.alias("at"), named.isin(NUMBER, UNIT, NAME).alias("slot"), opens.alias("opens"),
+                        same_plain.alias("same_plain"), same_named.alias("same_named"),
+                        bare(F.get("item_raw", p)).alias("ours"), bare(F.get("doc_raw", q)).alias("theirs"))
+
+    def whole() -> Column:
+        """Starts of the windows whose words all agree in one of the templates."""
+        return F.filter(F.sequence(F.lit(0), F.size("words") - window), lambda w: (
+            F.forall(F.slice("words", w + 1, window), lambda x: x["same_plain"])
+            | F.forall(F.slice("words", w + 1, window), lambda x: x["same_named"])))
+
+    def values(chosen) -> Column:
+        slots = F.filter("words", lambda x: x["slot"] & chosen(x)
+                         & F.exists("windows", lambda w: x["at"].between(w, w + window - 1)))
+        return F.array_distinct(F.transform(slots, lambda x: F.struct(x["ours"].alias("ours"), x["theirs"].alias("theirs"))))
+
+    def contradicts(x: Column) -> Column:
+        return F.exists("values", lambda v: (v["ours"] == x["ours"]) != (v["theirs"] == x["theirs"]))
+
+    agreeing = F.transform("words", lambda x: x.withField("same_named", x["same_named"] & ~(x["opens"] & contradicts(x))))
+    return (at_shift.withColumn("words", F.transform(F.sequence(F.lit(0), F.size("item_raw") - 1), side_by_side))
+            .withColumn("windows", whole()).where(F.size("windows") > 0)
+            .withColumn("values", values(lambda x: ~x["opens"])).where(_one_to_one(F.col("values")))
+            .withColumn("words", agreeing).withColumn("windows", whole()).where(F.size("windows") > 0)
+            .withColumn("exact", F.forall(values(lambda x: F.lit(True)), lambda v: v["ours"] == v["theirs"]))
+            .select("doc_id", "item_id", "text_hash", "shift", F.size("words").alias("n"), "windows", "values", "exact"))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
@@ -91,34 +125,32 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     text match nothing; repeated rows count once.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
-    items = items.withColumn("item_words", template(F.col("text")))
-    wanted = (items.select("item_id", F.size("item_words").alias("n"),
-                           F.posexplode(_windows(F.col("item_words"), window)).alias("item_at", "window")))
-    found = (docs.where("doc_id is not null and text is not null")
-             .select("doc_id", template(F.col("text")).alias("words"))
-             .select("doc_id", F.posexplode(_windows(F.col("words"), window)).alias("at", "window")))
+    wanted = _windows(items, "item_id", window).withColumnRenamed("at", "item_at")
+    found = _windows(docs.where("doc_id is not null and text is not null"), "doc_id", window).drop("n")
     likely = (found.join(wanted, "window").groupBy("doc_id", "item_id")
               .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"),
                    (F.size(F.collect_set("item_at")) / (F.first("n") - window + 1)).alias("share"))
               .where(F.col("share") >= least_share).drop("share"))
 
-    pairs = (likely.join(items.select("item_id", "item_words", raw_words(F.col("text")).alias("item_raw")), "item_id")
+    pairs = (likely.join(items.select("item_id", templates(F.col("text")).alias("item_words"),
+                                      raw_words(F.col("text")).alias("item_raw")), "item_id")
              .join(docs.select("doc_id", F.col("text").alias("doc_text")), "doc_id")
              .select("doc_id", "item_id", "shifts", "item_words", "item_raw", F.xxhash64("doc_text").alias("text_hash"),
-                     template(F.col("doc_text")).alias("doc_words"), raw_words(F.col("doc_text")).alias("doc_raw")))
+                     templates(F.col("doc_text")).alias("doc_words"), raw_words(F.col("doc_text")).alias("doc_raw")))
     # Every run takes in those around it, longest first, whose values agree with what it has.
     near = (Window.partitionBy("doc_id", "item_id", "text_hash").orderBy(2 * F.col("shift") / F.col("n"))
             .rangeBetween(-1, 1))
-    around = F.collect_list(F.struct((-F.size("windows")).alias("order"), "shift", "windows", "values")).over(near)
+    around = F.collect_list(F.struct((-F.size("windows")).alias("order"), "shift", "windows", "values", "exact")).over(near)
 
     def take_in(run: Column, other: Column) -> Column:
         values = F.array_union(run["values"], other["values"])
-        both = F.struct(F.array_union(run["windows"], other["windows"]).alias("windows"), values.alias("values"))
+        both = F.struct(F.array_union(run["windows"], other["windows"]).alias("windows"), values.alias("values"),
+                        (run["exact"] & other["exact"]).alias("exact"))
         return F.when(_one_to_one(values), both).otherwise(run)
 
     return (_runs(pairs, window).withColumn("around", F.array_sort(around))
-            .withColumn("copy", F.aggregate("around", F.struct("windows", "values"), take_in))
+            .withColumn("copy", F.aggregate("around", F.struct("windows", "values", "exact"), take_in))
             .select("doc_id", "item_id", (F.size("copy.windows") / (F.col("n") - window + 1)).alias("share"),
-                    F.forall("copy.values", lambda v: v["ours"] == v["theirs"]).alias("exact"))
+                    "copy.exact")
             .where(F.col("share") >= least_share)
             .groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("exact").alias("exact")))

@@ -122,6 +122,23 @@ def test_items_that_repeat_themselves_are_found(spark):
     assert leaks(spark, docs, [(7, item)]) == [(1, 7, True), (2, 7, True), (3, 7, False)]
 
 
+def test_questions_are_found_with_other_names_and_numbers_anywhere(spark):
+    item = "Anna has 12 apples. Ben gives Anna 5 more. How many apples does Anna have?"
+    sums = "A jar holds 0.5 litres (or 2 cups) of milk! Is the sum of all jars in the shop more than 75?"
+    names = item.replace("Anna", "Maria").replace("Ben", "Carl")
+    docs = [(1, names), (2, f"So it goes: {names.replace('12', '0.25').replace('5 more', '8 more')}"), (3, item.lower()),
+            (4, item.replace("does Anna", "does Dora")), (5, "(" + sums.replace("0.5", "0.7").replace("2", "3").replace("75", "90")),
+            (6, item.replace("Ben gives", "She gives"))]
+    found = leaks(spark, docs, [(7, item), (8, sums)])
+    assert found == [(1, 7, False), (2, 7, False), (3, 7, True), (5, 8, False), (6, 7, False)]
+
+
+def test_a_changed_first_word_does_not_hide_a_copy(spark):
+    item = ("The dog sleeps in the old barn all day long with its friend from the farm. "
+            "The cat looks for mice in the fields behind the house until night.")
+    assert leaks(spark, [(1, item.replace("The cat", "A cat"))], [(7, item)]) == [(1, 7, False)]
+
+
 def test_equal_texts_have_equal_fingerprints(spark):
     found = {r["doc_id"]: r["fingerprint"] for r in
              add_fingerprints(spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, "d e f"), (4, None), (5, "")],
