@@ -65,6 +65,24 @@ def _windows(texts: DataFrame, key: str, size: int) -> DataFrame:
             .withColumn("at", F.col("at") % (F.col("n") - size + 1)))
 
 
+def _short_copies(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Documents that hold items of fewer than ``window`` words word for word, with equal numbers and signs."""
+    marks = r"""\p{Pe}\p{Pf}"'.,;:!?…"""
+    outer = rf"""(?<![^\s\p{{Z}}])[\p{{Ps}}\p{{Pi}}"'¿¡]++|(?<![{marks}])[{marks}]++(?![^\s\p{{Z}}])"""
+    words = F.split(F.trim(F.regexp_replace(F.regexp_replace(F.lower("text"), outer, " "), r"[\s\p{Z}]++", " ")), " ")
+    short = (items.where(F.size(raw_words(F.col("text"))) < window).select("item_id", words.alias("words"))
+             .where("words[0] != ''").select("item_id", F.size("words").alias("n"), F.xxhash64("words").alias("words")))
+    lengths = sorted(r["n"] for r in short.select("n").distinct().collect())
+
+    def passages(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, size)))
+
+    found = (docs.where(F.lit(bool(lengths))).select("doc_id", words.alias("words"))
+             .select("doc_id", F.explode(F.array_distinct(F.concat(*map(passages, lengths or [1])))).alias("words")))
+    return found.join(short, "words").select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(True).alias("exact"))
+
+
 def _one_to_one(values: Column) -> Column:
     """Whether no value of either side stands for two of the other; ``values`` are distinct pairs."""
     return ((F.size(F.array_distinct(values["ours"])) == F.size(values))
@@ -121,21 +139,23 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored.  Returns
     doc_id, item_id, share (of the item's windows found near each other in the document) and exact
     (false if values were exchanged).  Words may be missing or added between the windows, up to half
-    the item's length.  Items shorter than ``window`` words are not searched.  Rows with a null id or
-    text match nothing; repeated rows count once.
+    the item's length.  Items shorter than ``window`` words are only found word for word.  Rows with a
+    null id or text match nothing; repeated rows count once.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     wanted = _windows(items, "item_id", window).withColumnRenamed("at", "item_at")
-    found = _windows(docs.where("doc_id is not null and text is not null"), "doc_id", window).drop("n")
+    docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    found = _windows(docs, "doc_id", window).drop("n")
     likely = (found.join(wanted, "window").groupBy("doc_id", "item_id")
               .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"),
-                   (F.size(F.collect_set("item_at")) / (F.first("n") - window + 1)).alias("share"))
+                   (F.size(F.collect_set("item_at")) / (F.min("n") - window + 1)).alias("share"))
               .where(F.col("share") >= least_share).drop("share"))
 
     pairs = (likely.join(items.select("item_id", templates(F.col("text")).alias("item_words"),
-                                      raw_words(F.col("text")).alias("item_raw")), "item_id")
+                                      raw_words(F.col("text")).alias("item_raw"),
+                                      F.xxhash64("text").alias("item_hash")).where(F.size("item_raw") >= window), "item_id")
              .join(docs.select("doc_id", F.col("text").alias("doc_text")), "doc_id")
-             .select("doc_id", "item_id", "shifts", "item_words", "item_raw", F.xxhash64("doc_text").alias("text_hash"),
+             .select("doc_id", "item_id", "shifts", "item_words", "item_raw", F.xxhash64("item_hash", "doc_text").alias("text_hash"),
                      templates(F.col("doc_text")).alias("doc_words"), raw_words(F.col("doc_text")).alias("doc_raw")))
     # Every run takes in those around it, longest first, whose values agree with what it has.
     near = (Window.partitionBy("doc_id", "item_id", "text_hash").orderBy(2 * F.col("shift") / F.col("n"))
@@ -148,9 +168,10 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
                         (run["exact"] & other["exact"]).alias("exact"))
         return F.when(_one_to_one(values), both).otherwise(run)
 
-    return (_runs(pairs, window).withColumn("around", F.array_sort(around))
-            .withColumn("copy", F.aggregate("around", F.struct("windows", "values", "exact"), take_in))
-            .select("doc_id", "item_id", (F.size("copy.windows") / (F.col("n") - window + 1)).alias("share"),
-                    "copy.exact")
-            .where(F.col("share") >= least_share)
+    copies = (_runs(pairs, window).withColumn("around", F.array_sort(around))
+              .withColumn("copy", F.aggregate("around", F.struct("windows", "values", "exact"), take_in))
+              .select("doc_id", "item_id", (F.size("copy.windows") / (F.col("n") - window + 1)).alias("share"),
+                      "copy.exact")
+              .where(F.col("share") >= least_share))
+    return (copies.unionByName(_short_copies(docs, items, window))
             .groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("exact").alias("exact")))

@@ -139,6 +139,13 @@ def test_a_changed_first_word_does_not_hide_a_copy(spark):
     assert leaks(spark, [(1, item.replace("The cat", "A cat"))], [(7, item)]) == [(1, 7, False)]
 
 
+def test_short_questions_are_found_word_for_word_only(spark):
+    items = [(7, "What is 3 + 0.5?"), (8, "Who wrote Faust?"), (9, " "), (9, "?"), (7, "What is the sum of all the first ten odd numbers?")]
+    docs = [(1, "He asked:\n'what is  3 + 0.5?' and left"), (2, "What is 3 - 0.5?"), (3, "What is 3 + 5?"), (4, "who wrote Faust"),
+            (5, "Who wrote Emma? Faust?"), (6, "Faust"), (7, "")]
+    assert leaks(spark, docs, items) == [(1, 7, True), (4, 8, True)]
+
+
 def test_equal_texts_have_equal_fingerprints(spark):
     found = {r["doc_id"]: r["fingerprint"] for r in
              add_fingerprints(spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, "d e f"), (4, None), (5, "")],
