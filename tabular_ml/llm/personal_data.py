@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -76,7 +77,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 _TOKEN = re.compile(r"\w+|[^\w\s]")
 # Only text near a longer number, a key or a spelled-out dot can hold a span.
-_ANCHOR = re.compile(r"[0-9][0-9A-Za-z]*(?:[ ()/.-]{1,2}[0-9]+)+|[0-9A-Za-z]*[0-9][0-9A-Za-z]{6,}|\b[Dd][Oo][Tt]\b")
+_ANCHOR = re.compile(r"[0-9][0-9A-Za-z]*(?:[ ()/.-]{1,2}[0-9]+)+|[0-9A-Za-z]*[0-9][0-9A-Za-z]{6,}|\b[Dd][Oo][Tt]\b"
+                     r"|\b(?=\w{16})[^\W0-9]*+[0-9]\w*")
 _REACH = 48
 _CUES = {"call": "phone", "phone": "phone", "tel": "phone", "telephone": "phone", "mobile": "phone", "fax": "phone",
          "ssn": "identity", "identity": "identity", "passport": "identity", "security": "identity",
@@ -99,6 +101,23 @@ def _iban(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
 
 
+_KEY_PREFIXES = ("AKIA", "ASIA", "sk_", "pk_", "ghp_", "gho_")
+
+
+def _key_shape(token: str) -> str | None:
+    """How a long token of letters and a few digits is built; None for all other tokens."""
+    letters = [c for c in token if c.isalpha()]
+    if len(token) < 16 or not letters or not any(c.isdigit() for c in token):
+        return None
+    case = "upper" if token.isupper() else "lower" if token.islower() else "mixed"
+    changes = sum((a.isdigit(), a.isupper()) != (b.isdigit(), b.isupper()) for a, b in pairwise(token))
+    # Random letters have few vowels and long runs without any.
+    spoken = (sum(c in "aeiouAEIOU" for c in letters) >= 0.3 * len(letters)
+              and not re.search("[b-df-hj-np-tv-z]{5}", token, re.IGNORECASE))
+    inside = any(c.isdigit() for c in token.strip("0123456789"))
+    return f"case={case},inside={inside},restless={changes * 5 > len(token) * 2},spoken={spoken},joined={'_' in token[4:]}"
+
+
 def span_features(tokens: _Tokens, i: int, j: int) -> list[str] | None:
     """Features of tokens i to j - 1 as one span; None if no personal data looks like it."""
     words = tokens.words[i:j]
@@ -108,7 +127,8 @@ def span_features(tokens: _Tokens, i: int, j: int) -> list[str] | None:
     lower = [w.lower() for w in words]
     digits = sum(c.isdigit() for w in words for c in w)
     spelled = "dot" in lower and "at" in lower
-    if digits < 7 and not spelled:
+    shape = _key_shape(first) if digits < 7 and j - i == 1 else None
+    if digits < 7 and not spelled and not shape:
         return None
     text = tokens.text[tokens.spans[i][0]:tokens.spans[j - 1][1]]
     groups = [len(w) for w in words if w.isdigit()]
@@ -127,6 +147,8 @@ def span_features(tokens: _Tokens, i: int, j: int) -> list[str] | None:
         out.append("iban")
     if j - i == 1 and letters and digits:
         out.append(f"mixed,long={len(text) >= 16}")
+    if shape:
+        out += [f"few_digits,prefix={first.startswith(_KEY_PREFIXES)}", shape]
     for side, k in (("left", tokens.spans[i][0] - 1), ("right", tokens.spans[j - 1][1])):
         near = tokens.text[k] if 0 <= k < len(tokens.text) else " "
         out.append(f"{side}={'space' if near.isspace() else near if near in '.,;:=\"-/(+' else 'other'}")
@@ -267,9 +289,37 @@ def made_up_sentences(count: int = 300, seed: int = 3) -> list[tuple[str, list[S
     return out
 
 
+_LONG_WORDS = "international chapter introduction variable parser test video player report version number widget of".split()
+
+
+def made_up_long_tokens(count: int = 300, seed: int = 5) -> list[tuple[str, list[Span]]]:
+    """Labelled sentences with access keys of few digits, and with long words and names that have a number."""
+    draw = np.random.default_rng(seed)
+    pick = lambda items: items[int(draw.integers(len(items)))]
+    lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    out = []
+    for n in range(count):
+        is_key = n % 3 == 0
+        if is_key:
+            letters = pick([lower, upper, lower + upper])
+            value = [pick(letters) for _ in range(pick([16, 20, 24, 32, 40]))]
+            for _ in range(int(draw.integers(1, 6))):
+                value[int(draw.integers(len(value)))] = pick("0123456789")
+            value = pick(["AKIA", ""] if letters == upper else ["sk_", "ghp_", "", ""]) + "".join(value)
+        else:
+            words = [pick(_LONG_WORDS) for _ in range(int(draw.integers(2, 5)))]
+            words.insert(pick([len(words), 1]), pick(["2", "19", "2024", "5"]))
+            value = pick([str.lower, str.title, str.upper])(pick(["_", "", ""]).join(words))
+        before = pick(["key", "token:", "order", "about", "use", "see", "on", ""])
+        text = f"{pick(_FILL)} {pick(_FILL)} {before} "
+        out.append((f"{text}{value}{pick(['', '.', ','])} {pick(_FILL)} {pick(_FILL)}",
+                    [Span("key", len(text), len(text) + len(value))] if is_key else []))
+    return out
+
+
 @lru_cache(maxsize=1)
 def trained_model() -> SpanModel:
-    return SpanModel().fit(made_up_sentences())
+    return SpanModel().fit(made_up_sentences() + made_up_long_tokens())
 
 
 def model_spans(text: str, model: SpanModel, taken: list[Span]) -> list[Span]:
