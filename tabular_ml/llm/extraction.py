@@ -51,19 +51,47 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
             or not in_article and (tag == "header" or "header" in named))
 
 
+def _unmark_wrappers(blocks: list[Block], inside: list[tuple[tuple, tuple]], wrappers: list[str], around: list[tuple]) -> None:
+    """Set ``boilerplate`` of each block, without the marks of wrappers around the article or the whole page.
+
+    ``inside`` has the marked elements and the articles that hold each block, ``wrappers`` the tag of
+    each marked element and ``around`` the marked elements that hold each article.
+    """
+    words, within = [0] * len(around), [0] * len(wrappers)
+    for block, (marks, articles) in zip(blocks, inside, strict=True):
+        for article in articles:
+            words[article] += block.words
+        for mark in marks:
+            within[mark] += block.words
+    void = set(around[words.index(max(words))]) if any(words) else set()
+    titles = [marks for block, (marks, _) in zip(blocks, inside, strict=True) if block.heading]
+    total = sum(b.words for b in blocks)
+    for mark, tag in enumerate(wrappers):
+        # Long comments are no wrapper: the page's first heading stands outside.
+        if tag not in ("nav", "footer", "aside", "menu", "dialog", "head", "header") and (
+                within[mark] > total / 2 and mark in titles[0] if titles else within[mark] > 0.9 * total):
+            void.add(mark)
+    for block, (marks, _) in zip(blocks, inside, strict=True):
+        block.boilerplate = not void.issuperset(marks)
+
+
 def text_blocks(html: str) -> list[Block]:
     """Blocks of text in page order, with character references decoded and white space joined."""
     blocks: list[Block] = []
     parts: list[tuple[str, bool]] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, in boilerplate, in article
+    stack: list[tuple[str, tuple, tuple]] = []  # tag, marked elements and articles that it is in
+    inside: list[tuple[tuple, tuple]] = []
+    wrappers: list[str] = []
+    around: list[tuple] = []
     links, heading, at = 0, False, 0
 
     def close() -> None:
         text = _SPACES.sub(" ", unescape("".join(p for p, _ in parts))).strip()
         if text:
             linked = sum(len(unescape(p).split()) for p, link in parts if link)
-            _, boilerplate, article = stack[-1] if stack else ("", False, False)
-            blocks.append(Block(text, len(text.split()), linked, boilerplate, article, heading))
+            _, marks, articles = stack[-1] if stack else ("", (), ())
+            blocks.append(Block(text, len(text.split()), linked, bool(marks), bool(articles), heading))
+            inside.append((marks, articles))
         parts.clear()
 
     while at < len(html):
@@ -87,6 +115,8 @@ def text_blocks(html: str) -> list[Block]:
             continue
         closing, tag, attributes = (a or b or "" for a, b in zip(found.groups()[:3], found.groups()[3:], strict=True))
         tag, at = tag.lower(), found.end()
+        if tag in ("svg", "math") and attributes.endswith("/"):
+            continue
         if tag in _SKIPPED and not closing:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
@@ -102,14 +132,20 @@ def text_blocks(html: str) -> list[Block]:
                 if depth is not None:
                     del stack[depth:]
             elif tag not in _VOID:
-                _, boilerplate, article = stack[-1] if stack else ("", False, False)
+                _, marks, articles = stack[-1] if stack else ("", (), ())
                 if tag in ("p", "li", "td", "th", "dt", "dd", "option") and stack and stack[-1][0] == tag:
                     stack.pop()  # these end where the next one starts
-                    _, boilerplate, article = stack[-1] if stack else ("", False, False)
-                stack.append((tag, boilerplate or _is_boilerplate(tag, attributes, article),
-                              article or tag in ("article", "main")))
+                    _, marks, articles = stack[-1] if stack else ("", (), ())
+                if tag not in ("html", "body", "main") and _is_boilerplate(tag, attributes, bool(articles)):
+                    marks = (*marks, len(wrappers))
+                    wrappers.append(tag)
+                if tag in ("article", "main"):
+                    articles = (*articles, len(around))
+                    around.append(marks if tag == "main" else stack[-1][1] if stack else ())
+                stack.append((tag, marks, articles))
             heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6") and not closing
     close()
+    _unmark_wrappers(blocks, inside, wrappers, around)
     return blocks
 
 
@@ -158,6 +194,11 @@ LABELLED_PAGES = [
     """<article><h1>+ Cut off</h1><p>+ Some pages end before their frame does, so the last words stand at the end.</p>
     <p>+ End.</p></article>""",
     """<article><p>+ The last paragraph may be longer as well, and then it still belongs to the article.</p></article>""",
+    """<body class="has-sidebar"><form id="page-form"><nav><a href=/>Home</a></nav><svg/><h1>+ A form around it all</h1>
+    <p>+ Some sites put the whole page into one form, and their text is as good as any other.</p>
+    <div class="sidebar">Most read today: the fair and the flood</div></form></body>""",
+    """<div class="sidebar-layout"><article><h1>+ Named after its frame</h1><p>+ The frame around an article may be named after
+    the column beside it.</p></article><aside>Also on this site: ten tools for small gardens</aside></div>""",
     """<div>Print</div><p>+ Pages without a frame may end with their text, which is longer than a button.</p>
     <p>+ This is such an end, and no block of any kind follows it.</p>""",
 ]
