@@ -20,6 +20,7 @@ from tabular_ml.llm.jaccard_join import similar_documents
 from tabular_ml.llm.neighbours import with_next
 from tabular_ml.llm.packing import pack_documents
 from tabular_ml.llm.personal_data import PATTERN_KINDS, find_personal_data
+from tabular_ml.llm.piece_encoding import decode_documents, encode_documents
 from tabular_ml.llm.substring_dedup import remove_repeats
 from tabular_ml.llm.toxicity import fit_toxicity, score_toxicity
 from tabular_ml.llm.url_filter import Rule, judge_urls
@@ -38,6 +39,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_path() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of the personal data in each document."""
     found = find_personal_data(_read(spark, data_dir, "documents").select("doc_id", "text"))
@@ -124,3 +130,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token pieces of all documents packed into sequences of 1024."""
     return pack_documents(_read(spark, data_dir, "documents"), tokenizer_path())
+
+
+def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's pieces and of the text they decode to, and the bytes they cover."""
+    encoded = encode_documents(_read(spark, data_dir, "documents"), piece_model_path())
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decode_documents(encoded, piece_model_path()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), F.element_at("bounds", -1).cast("long").alias("n_bytes"))
