@@ -2,7 +2,7 @@
 
 The text is normalised here: at every place the longest entry of the model's compiled character map
 is replaced, and each byte of the result remembers where it came from.  The model then parts the
-normalised text, and the widths of its pieces lead back to the original bytes.
+normalised text, each word once where its pieces allow that, and the widths of the pieces lead back to the original bytes.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from tabular_ml.llm.words import by_bytes
 
 SPACE = "▁"  # how pieces write a space
 
+_KEPT_WORDS = 300_000  # parted words that a task remembers
+_LONGEST_KEPT = 64
+
 _Kind = ModelProto.SentencePiece
 _WITH_TEXT = (_Kind.NORMAL, _Kind.USER_DEFINED)
 
@@ -97,7 +101,7 @@ class PieceEncoder:
     """Encode and decode texts with one model, given as the bytes of its file."""
 
     def __init__(self, model: bytes):
-        self.decode = SentencePieceProcessor(model_proto=model).decode
+        self.whole = SentencePieceProcessor(model_proto=model)
         proto = ModelProto.FromString(model)
         self.map = CharacterMap(proto.normalizer_spec.precompiled_charsmap)
         self.rules = ModelProto.FromString(model).normalizer_spec
@@ -106,6 +110,10 @@ class PieceEncoder:
         self.widths = np.array([len(p.piece.encode()) if p.type in _WITH_TEXT else 0 for p in proto.pieces], np.int32)
         self.spelled = np.array([_character_width(int(p.piece[3:5], 16)) if p.type == _Kind.BYTE else 0
                                  for p in proto.pieces], np.int32)
+        # Words can be parted alone if no piece has a space after another character.
+        by_word = not any(SPACE in p.piece.lstrip(SPACE) for p in proto.pieces)
+        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if by_word else "(?s:.+)")
+        self.known: dict[str, bytes] = {}
         # The same model, for texts that are normalised already.
         proto.normalizer_spec.precompiled_charsmap = b""
         proto.normalizer_spec.add_dummy_prefix = False
@@ -141,6 +149,29 @@ class PieceEncoder:
             return mark + out, np.append([source[0]] * more, source)
         return out, source
 
+    def text(self, ids: list[int] | None) -> str:
+        """The text that ``ids`` give."""
+        return self.whole.decode(ids) if ids else ""
+
+    def _parted(self, text: str) -> np.ndarray:
+        """The pieces of a normalised text: each one's id, and how many bytes of the text it stands for."""
+        ids = np.array(self.part(text), np.int32)
+        widths = self.widths[ids]
+        first = np.flatnonzero(self.spelled[ids])
+        of_character = self.spelled[ids[first]]
+        widths[first + of_character - 1] = of_character
+        if widths.sum() != len(text.encode()):  # unknown characters, whose ids do not tell their width
+            widths = np.diff([0, *(p.end for p in self.part(text, return_type="proto").pieces)])
+        return np.stack([ids, widths.astype(np.int32)], axis=1)
+
+    def _learn(self, words: list[str]) -> None:
+        """Part new words, all in one text, where each after the first starts with a space."""
+        pieces = self._parted("".join(words))
+        starts = np.cumsum([0, *[len(w.encode()) for w in words]])
+        cuts = (np.searchsorted(np.cumsum(pieces[:, 1]) - pieces[:, 1], starts) * pieces.itemsize * 2).tolist()
+        data = pieces.tobytes()
+        self.known.update(zip(words, [data[a:b] for a, b in pairwise(cuts)], strict=True))
+
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``text``, and the positions in its UTF-8 bytes that bound their pieces (one more).
 
@@ -148,14 +179,17 @@ class PieceEncoder:
         but the last of the pieces that spell one character or replacement.
         """
         normal, source = self.normalize(text)
-        ids = np.array(self.part(normal), np.int32)
-        widths = self.widths[ids]
-        first = np.flatnonzero(self.spelled[ids])
-        of_character = self.spelled[ids[first]]
-        widths[first + of_character - 1] = of_character
-        if widths.sum() != len(source) - 1:  # unknown characters, whose ids do not tell their width
-            widths = np.diff([0, *(p.end for p in self.part(normal, return_type="proto").pieces)])
-        return ids, source[np.append(0, np.cumsum(widths))].astype(np.int32)
+        words = self.words.findall(normal)
+        if len(self.known) > _KEPT_WORDS:
+            self.known.clear()
+        new = [w for w in dict.fromkeys(words) if w not in self.known]
+        if new:
+            self._learn(new)
+        pieces = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32).reshape(-1, 2)
+        for word in new:
+            if len(word) > _LONGEST_KEPT:
+                del self.known[word]
+        return pieces[:, 0], source[np.append(0, np.cumsum(pieces[:, 1]))].astype(np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -168,35 +202,41 @@ def _model_bytes(path: str) -> bytes:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str, decoded: bool = False) -> DataFrame:
     """Encode ``docs`` (doc_id, text; other columns are ignored): doc_id, ids, bounds.
 
     The driver reads the model file and ships it.  Piece i of a text stands for its UTF-8 bytes from
-    bounds[i] to bounds[i + 1].  Null and empty texts have no ids; every row gives one, also repeated ones.
+    bounds[i] to bounds[i + 1].  With ``decoded``, a column of that name holds the text that the ids give.
+    Null and empty texts have no ids; every row gives one, also repeated ones.
     """
     model = _model_bytes(model_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = encoder(model)
         for batch in by_bytes(batches, "text", 2 << 20):
-            found = [encoder(model)(text or "") for text in batch.column("text").to_pylist()]
-            lists = []
-            for values in zip(*found, strict=True):
+            found = [pieces(text or "") for text in batch.column("text").to_pylist()]
+            columns = {"doc_id": batch.column("doc_id")}
+            for name, values in zip(("ids", "bounds"), zip(*found, strict=True), strict=True):
                 at = np.cumsum([0, *map(len, values)]).astype(np.int32)
-                lists.append(pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(values))))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists], ["doc_id", "ids", "bounds"])
+                columns[name] = pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(values)))
+            if decoded:
+                columns["decoded"] = pa.array([pieces.text(ids.tolist()) for ids, _ in found], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(encode, "doc_id long, ids array<int>, bounds array<int>"))
+            .mapInArrow(encode, "doc_id long, ids array<int>, bounds array<int>" + ", decoded string" * decoded))
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
-    """Add ``decoded``, the text that the model gives for ``ids``, to doc_id, ids and bounds (null ids: empty)."""
+    """The texts that the model gives for ``encoded`` (doc_id, ids; other columns are ignored): doc_id, decoded.
+
+    Null and empty ids give an empty text.
+    """
     model = _model_bytes(model_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [encoder(model).decode(ids) if ids else "" for ids in batch.column("ids").to_pylist()]
-            yield batch.append_column("decoded", pa.array(texts, pa.string()))
+            texts = [encoder(model).text(ids.as_py()) for ids in batch.column("ids")]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "decoded": pa.array(texts, pa.string())})
 
-    encoded = encoded.select("doc_id", "ids", "bounds")
-    return encoded.mapInArrow(decode, encoded.withColumn("decoded", F.lit("")).schema)
+    return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(decode, "doc_id long, decoded string")

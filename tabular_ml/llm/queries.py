@@ -20,7 +20,7 @@ from tabular_ml.llm.jaccard_join import similar_documents
 from tabular_ml.llm.neighbours import with_next
 from tabular_ml.llm.packing import pack_documents
 from tabular_ml.llm.personal_data import PATTERN_KINDS, find_personal_data
-from tabular_ml.llm.piece_encoding import decode_documents, encode_documents
+from tabular_ml.llm.piece_encoding import encode_documents
 from tabular_ml.llm.substring_dedup import remove_repeats
 from tabular_ml.llm.toxicity import fit_toxicity, score_toxicity
 from tabular_ml.llm.url_filter import Rule, judge_urls
@@ -134,8 +134,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's pieces and of the text they decode to, and the bytes they cover."""
-    encoded = encode_documents(_read(spark, data_dir, "documents"), piece_model_path())
+    encoded = encode_documents(_read(spark, data_dir, "documents"), piece_model_path(), decoded=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return decode_documents(encoded, piece_model_path()).select(
+    return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"), F.element_at("bounds", -1).cast("long").alias("n_bytes"))

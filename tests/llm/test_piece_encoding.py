@@ -51,9 +51,12 @@ def test_ids_and_bytes_equal_those_of_the_library(options):
 def test_documents_come_back_from_their_pieces(spark):
     rows = [(i, t, "x") for i, t in enumerate(made_up_texts()[:200])] + [(None, None, None), (3, "again", "x"), (3, "again", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
-    found = decode_documents(encode_documents(docs, piece_model_path()), piece_model_path()).collect()
+    encoded = encode_documents(docs, piece_model_path(), decoded=True)
+    found = encoded.collect()
     library = SentencePieceProcessor(model_file=piece_model_path())
     want = [(doc, library.encode(text or "")) for doc, text, _ in rows]
     assert sorted(((r["doc_id"], r["ids"], r["decoded"]) for r in found), key=str) == sorted(
         ((doc, ids, library.decode(ids) if ids else "") for doc, ids in want), key=str)
+    again = decode_documents(encoded, piece_model_path()).collect()
+    assert sorted(map(tuple, again), key=str) == sorted(((r["doc_id"], r["decoded"]) for r in found), key=str)
     assert encode_documents(docs.limit(0), piece_model_path()).isEmpty()
