@@ -19,3 +19,13 @@ def epoch_micros(col: Column) -> Column:
 def micros_between(start: Column, end: Column) -> Column:
     """end - start in microseconds."""
     return F.timestamp_diff("MICROSECOND", start, end)
+
+
+# Bands of lateness and the seconds that each ends before; the last one is open.
+_LATENESS = {"early": 0, "under_1_minute": 60, "under_1_hour": 3600, "under_1_day": 86400, "under_7_days": 7 * 86400}
+
+
+def lateness_band(late: Column) -> Column:
+    """The band of a lateness in microseconds."""
+    return F.coalesce(*[F.when(late < seconds * 1_000_000, F.lit(name)) for name, seconds in _LATENESS.items()],
+                      F.lit("over_7_days"))

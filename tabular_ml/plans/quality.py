@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabular_ml.functions.timecols import micros_between
+from tabular_ml.functions.timecols import lateness_band, micros_between
+from tabular_ml.operators.cleaning import RANGES, TEXT_DOMAINS
 from tabular_ml.operators.encoding import NUMERIC_FEATURES, TEXT_FEATURES, category_counts, filled_number
 from tabular_ml.operators.extract import current_rows
 from tabular_ml.operators.metrics import binned_auc, exact_auc
@@ -63,16 +64,6 @@ def _plain_number(col: Column) -> Column:
             .otherwise(col.cast("string")))
 
 
-# Value domains the analysis assumes.
-_TEXT_DOMAINS = {
-    "gender": ["Male", "Female"],
-    "PhoneService": ["Yes", "No"],
-    "InternetService": ["DSL", "Fiber optic", "No"],
-    "Churn": ["Yes", "No"],
-}
-_RANGES = {"SeniorCitizen": (0, 1), "tenure": (0, 72), "MonthlyCharges": (20, 110)}
-
-
 def domain_violations(df: DataFrame, key: str = "customerID", time: str = "extracted_at") -> DataFrame:
     """(key, time, column, value) for every failing (row, column); exact repeats checked once."""
     distinct_rows = df.dropDuplicates()
@@ -80,14 +71,14 @@ def domain_violations(df: DataFrame, key: str = "customerID", time: str = "extra
     for c in ["gender", "SeniorCitizen", "tenure", "PhoneService", "InternetService",
               "MonthlyCharges", "TotalCharges", "Churn"]:
         v = F.col(c)
-        if c in _TEXT_DOMAINS:
-            ok = F.coalesce(v.isin(*_TEXT_DOMAINS[c]), F.lit(False))
+        if c in TEXT_DOMAINS:
+            ok = F.coalesce(v.isin(*TEXT_DOMAINS[c]), F.lit(False))
             text = v
         elif c == "TotalCharges":
             ok = v.isNull() | (~F.isnan(v) & (v >= 0))
             text = _plain_number(v)
         else:
-            lo, hi = _RANGES[c]
+            lo, hi = RANGES[c]
             nan = F.isnan(v) if c == "MonthlyCharges" else F.lit(False)
             ok = F.coalesce(~nan & (v >= lo) & (v <= hi), F.lit(False))
             text = _plain_number(v)
@@ -107,20 +98,13 @@ def validate_churn_records(spark: SparkSession, data_dir: str, quarantine_dir: s
     return spark.read.parquet(path)
 
 
-_BANDS = [("early", 0), ("under_1_minute", 60), ("under_1_hour", 3600), ("under_1_day", 86400),
-          ("under_7_days", 7 * 86400)]
-
-
 def update_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late distinct change messages arrive after their event, in bands."""
     msgs = (read_table(spark, data_dir, "churn_updates")
             .groupBy("update_id").agg(F.min("event_time").alias("event_time"),
                                       F.min("ingest_time").alias("ingest_time")))
     late = micros_between(F.col("event_time"), F.col("ingest_time"))
-    band = F.lit("over_7_days")
-    for name, bound in reversed(_BANDS):
-        band = F.when(late < F.lit(bound * 1_000_000), F.lit(name)).otherwise(band)
-    per_band = (msgs.select(band.alias("band"), late.alias("late"))
+    per_band = (msgs.select(lateness_band(late).alias("band"), late.alias("late"))
                 .groupBy("band").agg(F.count(F.lit(1)).alias("messages"), F.max("late").alias("_max")))
     total = F.sum("messages").over(Window.partitionBy(F.lit(1)))
     return per_band.select("band", "messages", (F.col("messages") / total).alias("share"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabular_ml.operators.drift import score_drift as compare_scores
 from tabular_ml.operators.encoding import TEXT_FEATURES, fit_encoding
+from tabular_ml.operators.explain import explain_rows
 from tabular_ml.operators.sampling import split_part
 from tabular_ml.operators.scoring import fit_unit, load_unit, save_unit, score_rows
 from tabular_ml.plans.common import labelled_customers
@@ -35,6 +36,18 @@ def score_active_accounts(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{root}/scores")
 
 
+def explain_active_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How much each input column raises or lowers every active account's churn score.
+
+    Averages are those of the labelled customers.  The unit and the explanations are written under ``out_dir``.
+    """
+    root = out_dir or new_work_dir(spark, "explanations")
+    unit = load_unit(fit_churn_unit(spark, data_dir, f"{root}/model"))
+    explained = explain_rows(unit, labelled_customers(spark, data_dir), read_table(spark, data_dir, "active_accounts"))
+    explained.write.mode("overwrite").parquet(f"{root}/explanations")
+    return spark.read.parquet(f"{root}/explanations")
+
+
 def score_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Churn scores of active accounts against those of the labelled customers, per category.
 
