@@ -26,7 +26,7 @@ from tabular_ml.llm.components import connected_components, stored
 from tabular_ml.llm.words import by_bytes, mix, window_hashes, words
 
 PARTITION_BYTES = 12 << 20
-REGION_SHINGLES = 4_000_000  # a region with more shingles is parted by pivots
+REGION_SHINGLES = 500_000  # a region with more shingles is parted by pivots
 SIEVE_BITS = 1 << 23
 
 _NO_ID = np.iinfo(np.int64).min
@@ -95,8 +95,9 @@ class SliceKeys:
         self.slices, self.spare = np.array(slices), np.array(spare)
 
     def _keys(self, hashes: np.ndarray, first: np.ndarray, chosen: np.ndarray, family: np.ndarray,
-              last: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Keys of the chosen sets, the set of each, and the sets with too many empty slices."""
+              last: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Keys of the chosen sets, the set of each, the set's first key (0 there itself), and the sets
+        with too many empty slices."""
         sizes, slices = np.diff(first)[chosen], self.slices[family]
         base = np.concatenate([[0], np.cumsum(slices)])
         at = np.repeat(first[chosen] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
@@ -109,10 +110,15 @@ class SliceKeys:
         sent = filled | bare[owner] if last else filled
         place = (np.arange(base[-1]) - base[:-1][owner] + (family[owner] << 40)).astype(np.uint64)
         keys = mix(_sums(slot, mix(hashes[at], 12), base[-1]) + mix(place, 13 + last))
-        return keys[sent], chosen[owner[sent]], bare
+        keys, owner = keys[sent], owner[sent]
+        start = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[:len(owner)])
+        leading = np.repeat(keys[start], np.diff(np.append(start, len(keys))))
+        leading[start] = 0
+        return keys, chosen[owner], leading, bare
 
-    def __call__(self, hashes: np.ndarray, first: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of all sets, and the number of the set that each belongs to.
+    def __call__(self, hashes: np.ndarray, first: np.ndarray,
+                 frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys of all sets, the number of the set that each belongs to, and that set's first key.
 
         Slices leave out ``frequent`` shingles, which leaves no more differences than before.  Sets
         with too many empty slices then send keys of all their shingles as well.
@@ -126,18 +132,15 @@ class SliceKeys:
                     np.where((size_class > 0) & (self.percent * sizes <= 100 * (lower - 1)), 2 * size_class - 1, -1))
         rare = ~np.isin(hashes, frequent)
         rare_first = np.concatenate([[0], np.cumsum(rare)])[first]
-        keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
         for family in families:
             chosen = np.flatnonzero(family >= 0)
             if len(chosen):
-                found, owner, bare = self._keys(hashes[rare], rare_first, chosen, family[chosen], last=False)
-                keys.append(found)
-                owners.append(owner)
+                *keys, bare = self._keys(hashes[rare], rare_first, chosen, family[chosen], last=False)
+                found.append(keys)
                 if bare.any():
-                    found, owner, _ = self._keys(hashes, first, chosen[bare], family[chosen[bare]], last=True)
-                    keys.append(found)
-                    owners.append(owner)
-        return np.concatenate(keys), np.concatenate(owners)
+                    found.append(self._keys(hashes, first, chosen[bare], family[chosen[bare]], last=True)[:3])
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def frequent_shingles(docs: DataFrame, length: int, least_share: float = 0.0005) -> np.ndarray:
@@ -168,18 +171,37 @@ def frequent_shingles(docs: DataFrame, length: int, least_share: float = 0.0005)
     return np.sort(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(r["values"], np.uint64) for r in rows)]))
 
 
-def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Different keys, the smallest id of each, and the different pairs of an id with such a smallest one."""
-    order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
+def _stars(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different keys, the owner of each with the smallest id, and different pairs of ids that connect the rest.
+
+    An owner is an id and the first key of its set.  Owners that share that are connected there, so
+    documents with many keys in common are not paired at each of them.
+    """
+    order = np.lexsort((owners[:, 0], keys))
+    keys, owners = keys[order], owners[order]
     new = np.ones(len(keys), bool)
     new[1:] = keys[1:] != keys[:-1]
-    low = ids[new]
-    pairs = np.stack([ids, low[np.cumsum(new) - 1]], 1)
-    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    low = owners[new]
+    to = low[np.cumsum(new) - 1]
+    apart = (owners[:, 0] != to[:, 0]) & ((owners[:, 1] != to[:, 1]) | (owners[:, 1] == 0))
+    pairs = np.stack([owners[apart, 0], to[apart, 0]], 1)
     return keys[new], low, np.unique(pairs, axis=0) if len(pairs) else pairs
 
 
+def _gathered(ids: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """For each id the smallest one that ``pairs`` connect it with, itself included."""
+    nodes, ends = np.unique(pairs, return_inverse=True)
+    a, b = ends.reshape(-1, 2).T
+    root, last = np.arange(len(nodes)), None
+    while last is None or (root != last).any():
+        last = root.copy()
+        np.minimum.at(root, a, last[b])
+        np.minimum.at(root, b, last[a])
+        root = root[root]
+    at = np.minimum(np.searchsorted(nodes, ids), len(nodes) - 1)
+    return np.where(nodes[at] == ids, nodes[root[at]], ids) if len(nodes) else ids
+
+
 def _pair_table(kind: int, pairs: np.ndarray) -> pa.Table:
     return pa.table({"kind": pa.array(np.full(len(pairs), kind, np.int32)),
                      "a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
@@ -212,12 +234,13 @@ def candidate_pairs(docs: DataFrame, length: int, percent: int) -> DataFrame:
                     if known != doc:
                         same.append((doc, known))
             kept = fresh[owner]
-            new, number = slice_keys(hashes[kept], np.concatenate([[0], np.cumsum(counts[fresh])]), frequent)
+            new, number, leading = slice_keys(hashes[kept], np.concatenate([[0], np.cumsum(counts[fresh])]), frequent)
             keys.append(new)
-            owners.append(ids[fresh][number])
+            owners.append(np.stack([ids[fresh][number], leading.view(np.int64)], 1))
         if not sizes:
             return
         keys, low, near = _stars(np.concatenate(keys), np.concatenate(owners))
+        low[:, 0] = _gathered(low[:, 0], near)  # one id speaks for all that are connected here
         yield buckets.pack(keys, low, parts)
         for kind, pairs in ((_SIZE, np.concatenate(sizes)), (_SAME, np.array(same, np.int64).reshape(-1, 2)), (_NEAR, near)):
             if len(pairs):  # these only pass through, spread over all buckets
@@ -231,7 +254,8 @@ def candidate_pairs(docs: DataFrame, length: int, percent: int) -> DataFrame:
             pairs, _ = buckets.unpack(table.column("hashes").filter(pa.array(sender == -1 - kind)), np.int64)
             out.append(_pair_table(kind, pairs.reshape(-1, 2)))
         sent = table.filter(pa.array(sender >= 0))
-        _, _, near = _stars(buckets.unpack(sent.column("hashes"))[0], buckets.unpack(sent.column("owners"), np.int64)[0])
+        _, _, near = _stars(buckets.unpack(sent.column("hashes"))[0],
+                            buckets.unpack(sent.column("owners"), np.int64)[0].reshape(-1, 2))
         return pa.concat_tables([*out, _pair_table(_NEAR, near.astype(np.int64).reshape(-1, 2))])
 
     return docs.mapInArrow(send, buckets.SCHEMA).groupBy("bucket").applyInArrow(meet, _PAIRS)
@@ -258,8 +282,10 @@ def _linked(common: np.ndarray, size: int | np.ndarray, sizes: np.ndarray, perce
 class _Sets:
     """Sets of a region by size, for finding those that are linked with a given one.
 
-    A byte for each of SLICES hash slices sums up a set.  Sets whose bytes differ in more slices than
-    linked sets can have differing shingles are passed over, as are those of too different a size.
+    The first set is the region's pivot.  Linked sets are about equally far from it, by the triangle
+    inequality, so only a window of distances is searched.  A byte for each of SLICES hash slices sums up a
+    set.  Sets whose bytes differ in more slices than linked sets can have differing shingles are passed
+    over, as are those of too different a size.
     """
 
     SLICES = 256
@@ -274,14 +300,21 @@ class _Sets:
         self.left_sizes = self.sizes[self.left]
         self.marks = (sums >> np.uint64(56)).astype(np.uint8).reshape(-1, self.SLICES)
         self.left_marks = self.marks[self.left]
+        self.flags[self.items[:self.sizes[0]]] = 1
+        common = np.add.reduceat(self.flags[self.items], first[:-1])
+        self.flags[:] = 0
+        self.distance = 1 - common / (self.sizes[0] + self.sizes - common)
+        self.left_distance = self.distance[self.left]
 
     def take_linked(self, i: int) -> np.ndarray:
         """Remove the sets linked with set i from those left, and return them."""
         size = int(self.sizes[i])
         low = np.searchsorted(self.left_sizes, -(-self.percent * size // 100))
         high = np.searchsorted(self.left_sizes, 100 * size // self.percent, side="right")
-        most = (size + self.left_sizes[low:high]) * (100 - self.percent) // (100 + self.percent)
-        near = low + np.flatnonzero(np.count_nonzero(self.left_marks[low:high] != self.marks[i], axis=1) <= most)
+        off = np.abs(self.left_distance[low:high] - self.distance[i])
+        near = low + np.flatnonzero(off <= 1 - self.percent / 100 + 1e-9)
+        most = (size + self.left_sizes[near]) * (100 - self.percent) // (100 + self.percent)
+        near = near[np.count_nonzero(self.left_marks[near] != self.marks[i], axis=1) <= most]
         if not len(near):
             return near
         sizes = self.left_sizes[near]
@@ -295,6 +328,7 @@ class _Sets:
         found = self.left[near]
         if len(near):
             self.left, self.left_sizes = np.delete(self.left, near), np.delete(self.left_sizes, near)
+            self.left_distance = np.delete(self.left_distance, near)
             self.left_marks = np.delete(self.left_marks, near, axis=0)
         return found
 
