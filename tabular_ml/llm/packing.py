@@ -10,6 +10,7 @@ of its length.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from array import array
 from bisect import bisect_left, insort
@@ -36,6 +37,9 @@ _RANKED_TOGETHER = 200_000
 # How byte-level BPE vocabularies part text before merging.
 _GPT2_SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+# White space that is too long for tiktoken, which fails at about a million characters.
+_LONG_GAP = re.compile(r"\s{10000}")
+
 
 def _rank_encoding(spec: str) -> tiktoken.Encoding | None:
     """The same encoding for tiktoken, about four times as fast, if ids follow the merge order."""
@@ -51,19 +55,25 @@ def _rank_encoding(spec: str) -> tiktoken.Encoding | None:
     # themselves, the rest as the characters from 256 on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     shown = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
-    special = {x["content"] for x in parsed.get("added_tokens", []) if x.get("special")}
+    special = {x["content"]: x["id"] for x in parsed.get("added_tokens", []) if x.get("special")}
     ranks = {bytes(shown[c] for c in token): i for token, i in vocabulary.items() if token not in special}
-    return tiktoken.Encoding("ranks", pat_str=_GPT2_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=_GPT2_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 @lru_cache(maxsize=2)
 def encoder(spec: str) -> Callable[[str], bytes]:
-    """From a tokenizer file's text, a function from a text to its ids as little-endian 32-bit bytes."""
-    if ranks := _rank_encoding(spec):
-        return lambda text: array("I", ranks.encode_ordinary(text)).tobytes()
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    """From a tokenizer file's text, a function from a text to its ids as little-endian 32-bit bytes.
+
+    The names of special tokens in a text give those tokens, but none are added.
+    """
+    tokenizer, ranks = Tokenizer.from_str(spec), _rank_encoding(spec)
+
+    def encode(text: str) -> bytes:
+        if ranks and not _LONG_GAP.search(text):
+            return array("I", ranks.encode(text, allowed_special="all")).tobytes()
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:

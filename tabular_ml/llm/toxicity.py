@@ -10,6 +10,7 @@ labels of whole texts, by taking a text as toxic if any of its words is.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ GRAMS = (3, 4, 5, 6)
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 
+_LEARNT = ("vectors", "weights", "bias")
+_TRAINING = pa.schema([("text", pa.string()), ("toxic", pa.int32())])
+
 _EDGE = 0x20
 _LETTER = np.array([_EDGE if PUNCTUATION[b] or 48 <= b < 58 else b + 32 * (65 <= b < 91) for b in range(256)], np.uint64)
 _GAPS = _LETTER == _EDGE
@@ -132,7 +136,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, see
     """Fit on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0/1); other labels are ignored.
 
     At most ``max_rows`` labelled texts, half of them toxic where there are enough, are drawn by a
-    hash of their id and brought to the driver.
+    hash of their id.  One task trains on their different words, as repeats teach nothing, and only the
+    model reaches the driver.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -141,11 +146,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, see
     for label, count in counts.items():
         share = F.when(F.col("toxic") == label, min(1.0, max_rows / 2 / count)).otherwise(share)
     drawn = known.where(draw < share).limit(max_rows)  # few enough to send to the texts
-    rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
-            .limit(max_rows).toArrow().combine_chunks())
+    plain = F.translate("text", ascii_uppercase, ascii_lowercase)
+    different = F.array_join(F.array_distinct(F.split(plain, r"[\x00-`{-\x7F]+")), " ")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", different.alias("text"), "toxic")
+            .limit(max_rows).sortWithinPartitions("doc_id", "text"))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pa.Table.from_batches(batches, _TRAINING)
+        if found.num_rows:
+            model = ToxicityModel(seed).fit(found.column("text").combine_chunks(), found.column("toxic").to_numpy())
+            yield pa.RecordBatch.from_pylist([{name: getattr(model, name).tobytes() for name in _LEARNT}])
+
     model = ToxicityModel(seed)
-    if rows.num_rows:
-        model.fit(rows.column("text").chunk(0), rows.column("toxic").to_numpy())
+    for row in rows.select("text", F.col("toxic").cast("int")).mapInArrow(train, ", ".join(f"{n} binary" for n in _LEARNT)).collect():
+        for name in _LEARNT:
+            setattr(model, name, np.frombuffer(row[name]).reshape(getattr(model, name).shape))
     return model
 
 
