@@ -358,30 +358,33 @@ def _part_by_pivots(regions: DataFrame, pivots: int, percent: int) -> tuple[Data
     order = Window.partitionBy("region").orderBy(draw, "doc_id")
     picked = (regions.select("region", "doc_id").distinct().withColumn("n", F.row_number().over(order))
               .where(F.col("n") <= pivots).drop("n"))
-    centres = (regions.join(picked, ["region", "doc_id"]).groupBy("region")
-               .agg(F.collect_list(F.struct("doc_id", "shingles")).alias("centres")))
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                own = np.frombuffer(row["shingles"], np.uint64)
-                found = []
-                for centre in row["centres"]:
-                    other = np.frombuffer(centre["shingles"], np.uint64)
-                    common = len(np.intersect1d(own, other, assume_unique=True))
-                    found.append((1 - common / (len(own) + len(other) - common), centre["doc_id"],
-                                  bool(_linked(common, len(own), len(other), percent))))
-                is_pivot = any(c["doc_id"] == row["doc_id"] for c in row["centres"])
-                home = min(found)[0]
-                rows += [{"region": row["region"], "pivot": pivot, "doc_id": row["doc_id"], "distance": d, "linked": linked,
-                          "shingles": None if is_pivot else row["shingles"]}
-                         for d, pivot, linked in found if linked or not is_pivot and d <= home + 2 * reach + 1e-9]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                ("region", pa.int64()), ("pivot", pa.int64()), ("doc_id", pa.int64()), ("distance", pa.float64()),
-                ("linked", pa.bool_()), ("shingles", pa.binary())]))
-
-    dealt = stored(regions.join(centres, "region").select("region", "doc_id", "shingles", "centres").mapInArrow(
+    # Regions are dealt in parts of even size, each of which gets all pivots of its region once.
+    parts = regions.groupBy("region").agg(F.ceil(F.sum(F.length("shingles")) / PARTITION_BYTES).alias("parts"))
+    members = regions.join(parts, "region").withColumn("part", F.pmod(F.xxhash64("doc_id", "region"), F.col("parts")))
+    centres = stored(regions.join(picked, ["region", "doc_id"]).join(parts, "region")
+                     .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))), "centres")
+
+    def assign(table: pa.Table, centres: pa.Table) -> pa.Table:
+        pivots = [(doc, np.frombuffer(shingles, np.uint64)) for doc, shingles in
+                  zip(centres.column("doc_id").to_pylist(), centres.column("shingles").to_pylist(), strict=True)]
+        ids = {doc for doc, _ in pivots}
+        rows = []
+        for region, doc, shingles in zip(*(table.column(c).to_pylist() for c in ("region", "doc_id", "shingles")), strict=True):
+            own = np.frombuffer(shingles, np.uint64)
+            found = []
+            for pivot, other in pivots:
+                common = len(np.intersect1d(own, other, assume_unique=True))
+                found.append((1 - common / (len(own) + len(other) - common), pivot,
+                              bool(_linked(common, len(own), len(other), percent))))
+            home = min(found)[0]
+            rows += [(region, pivot, doc, d, linked, None if doc in ids else shingles)
+                     for d, pivot, linked in found if linked or doc not in ids and d <= home + 2 * reach + 1e-9]
+        names = ["region", "pivot", "doc_id", "distance", "linked", "shingles"]
+        return pa.Table.from_pylist([dict(zip(names, r, strict=True)) for r in rows], pa.schema([
+            ("region", pa.int64()), ("pivot", pa.int64()), ("doc_id", pa.int64()), ("distance", pa.float64()),
+            ("linked", pa.bool_()), ("shingles", pa.binary())]))
+
+    dealt = stored(members.groupBy("region", "part").cogroup(centres.groupBy("region", "part")).applyInArrow(
         assign, "region long, pivot long, doc_id long, distance double, linked boolean, shingles binary"), "regions")
     outside = (dealt.where("not linked and shingles is not null").groupBy("region", "pivot")
                .agg(F.min("distance").alias("nearest")))
