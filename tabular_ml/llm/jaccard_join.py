@@ -26,7 +26,7 @@ from tabular_ml.llm.components import connected_components, stored
 from tabular_ml.llm.words import by_bytes, mix, window_hashes, words
 
 PARTITION_BYTES = 12 << 20
-REGION_SHINGLES = 500_000  # a region with more shingles is parted by pivots
+REGION_SHINGLES = 4_000_000  # a region with more shingles is parted by pivots
 SIEVE_BITS = 1 << 23
 
 _NO_ID = np.iinfo(np.int64).min
@@ -358,8 +358,10 @@ def _part_by_pivots(regions: DataFrame, pivots: int, percent: int) -> tuple[Data
     order = Window.partitionBy("region").orderBy(draw, "doc_id")
     picked = (regions.select("region", "doc_id").distinct().withColumn("n", F.row_number().over(order))
               .where(F.col("n") <= pivots).drop("n"))
-    # Regions are dealt in parts of even size, each of which gets all pivots of its region once.
-    parts = regions.groupBy("region").agg(F.ceil(F.sum(F.length("shingles")) / PARTITION_BYTES).alias("parts"))
+    # Regions are dealt in parts of even size, each of which gets all pivots of its region once.  A set
+    # may be copied to each of them.
+    parts = (regions.groupBy("region")
+             .agg(F.ceil(F.sum(F.length("shingles")) * pivots / PARTITION_BYTES).cast("long").alias("parts")))
     members = regions.join(parts, "region").withColumn("part", F.pmod(F.xxhash64("doc_id", "region"), F.col("parts")))
     centres = stored(regions.join(picked, ["region", "doc_id"]).join(parts, "region")
                      .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))), "centres")
