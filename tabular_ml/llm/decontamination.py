@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabular_ml.llm.components import stored
+
 WINDOW_WORDS = 8
 
 # Units that are replaced after a number.
@@ -37,50 +39,65 @@ def templates(text: Column) -> Column:
     ``plain`` keeps names and ignores case.  In ``named`` each capitalised word is a name, as the first
     word of a sentence may be one.
     """
-    text = F.regexp_replace(_spaced(text), r"(?<!\S)[^\s\p{L}]++(?!\S)", NUMBER)
-    text = F.regexp_replace(text, rf"(?<=[0-9] )(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", UNIT)
-    named = F.regexp_replace(text, r"(?<!\S)[^\s\p{L}\p{N}]*+\p{Lu}\S*+", NAME)
-    fold = lambda t: F.split(F.lower(F.regexp_replace(t, r"[^\s\p{L}\p{N}]+", "")), " ")
-    return F.struct(fold(text).alias("plain"), fold(named).alias("named"))
+    text = F.concat(F.lit(" "), F.regexp_replace(_spaced(text), r"[^ \p{L}\p{N}]++", ""))
+    text = F.regexp_replace(text, r" [^ \p{L}]++(?= |$)", f" {NUMBER}")
+    text = F.regexp_replace(text, rf" {NUMBER} (?:{'|'.join(UNITS)})(?= |$)", f" {NUMBER} {UNIT}")
+    named = F.regexp_replace(text, r" \p{Lu}[^ ]*+", f" {NAME}")
+    words = lambda t: F.split(F.lower(F.substring(t, 2, 1 << 30)), " ")
+    return F.struct(words(text).alias("plain"), words(named).alias("named"))
 
 
 def raw_words(text: Column) -> Column:
     return F.split(_spaced(text), " ")
 
 
-def _windows(texts: DataFrame, key: str, size: int) -> DataFrame:
-    """Hashes of all windows of ``size`` words in both templates, with ``key``, ``at`` and the number of words ``n``."""
+def _windows(texts: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """Hashes of all windows of ``size`` words, with ``keys``, ``at`` and whether names are placeholders (``named``)."""
     def hashes(words: str) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.xxhash64(F.slice(words, i, size)))
+        return F.transform(words, lambda _, i: F.xxhash64(*(F.get(words, i + k) for k in range(size))))
 
     word_hashes = lambda words: F.transform(words, lambda w: F.xxhash64(w))
-    return (texts.select(key, templates(F.col("text")).alias("words"))
-            .select(key, word_hashes("words.plain").alias("plain"), word_hashes("words.named").alias("named"))
-            .where(F.size("plain") >= size)
-            .select(key, F.size("plain").alias("n"), hashes("plain").alias("plain"), hashes("named").alias("named"))
-            # Windows without names are the same in both.
-            .select(key, "n", F.posexplode(F.concat("plain", F.zip_with("plain", "named", lambda a, b: F.nullif(b, a))))
-                    .alias("at", "window"))
-            .where("window is not null")
-            .withColumn("at", F.col("at") % (F.col("n") - size + 1)))
-
-
-def _short_copies(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Documents that hold items of fewer than ``window`` words word for word, with equal numbers and signs."""
+    return (texts.select(*keys, templates(F.col("text")).alias("words"))
+            .select(*keys, word_hashes("words.plain").alias("plain"), word_hashes("words.named").alias("named"))
+            .select(*keys, F.size("plain").alias("n"), hashes("plain").alias("plain"), hashes("named").alias("named"))
+            # Exploding a bare column would make Spark compute it once more to leave out empty ones.
+            .select(*keys, "n", F.posexplode(F.concat("plain", "named")).alias("at", "window"))
+            .select(*keys, (F.col("at") % F.col("n")).alias("at"), (F.col("at") >= F.col("n")).alias("named"), "window", "n")
+            .where(F.col("at") <= F.col("n") - size).drop("n"))
+
+
+def _telling(words: Column, size: int) -> Column:
+    """For each window of ``size`` words, whether at least half of them are no placeholders."""
+    ordinary = lambda i: F.filter(F.slice(words, i, size), lambda w: ~w.isin(NUMBER, UNIT, NAME))
+    return F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: 2 * F.size(ordinary(i)) >= size)
+
+
+def _literal_copies(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Documents that hold ``items`` word for word, with equal numbers and signs.
+
+    Items are searched by windows of ``window`` words, shorter ones as a whole; all must follow each other.
+    """
     marks = r"""\p{Pe}\p{Pf}"'.,;:!?…"""
     outer = rf"""(?<![^\s\p{{Z}}])[\p{{Ps}}\p{{Pi}}"'¿¡]++|(?<![{marks}])[{marks}]++(?![^\s\p{{Z}}])"""
     words = F.split(F.trim(F.regexp_replace(F.regexp_replace(F.lower("text"), outer, " "), r"[\s\p{Z}]++", " ")), " ")
-    short = (items.where(F.size(raw_words(F.col("text"))) < window).select("item_id", words.alias("words"))
-             .where("words[0] != ''").select("item_id", F.size("words").alias("n"), F.xxhash64("words").alias("words")))
-    lengths = sorted(r["n"] for r in short.select("n").distinct().collect())
 
-    def passages(size: int) -> Column:
+    def passages(size: Column | int) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, size)))
-
-    found = (docs.where(F.lit(bool(lengths))).select("doc_id", words.alias("words"))
-             .select("doc_id", F.explode(F.array_distinct(F.concat(*map(passages, lengths or [1])))).alias("words")))
-    return found.join(short, "words").select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(True).alias("exact"))
+        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i, size)).alias("passage")))
+
+    size = F.least(F.size("words"), F.lit(window))
+    wanted = (items.select("item_id", "item", words.alias("words")).where("words[0] != ''")
+              .select("item_id", "item", size.alias("size"), F.explode(passages(size)).alias("found"),
+                      (F.size("words") - size + 1).alias("n"))
+              .select("item_id", "item", "n", "size", F.col("found.at").alias("item_at"), "found.passage"))
+    sizes = sorted(r["size"] for r in wanted.select("size").distinct().collect())  # at most ``window``
+    found = (docs.where(F.lit(bool(sizes))).select("doc_id", F.xxhash64("text").alias("text_hash"), words.alias("words"))
+             .select("doc_id", "text_hash", F.explode(F.concat(*map(passages, sizes or [1]))).alias("found"))
+             .select("doc_id", "text_hash", "found.*"))
+    return (found.join(wanted, "passage")
+            .groupBy("doc_id", "text_hash", "item_id", "item", "n", (F.col("at") - F.col("item_at")).alias("shift"))
+            .agg(F.count_distinct("item_at").alias("hits")).where("hits = n")
+            .select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(True).alias("exact")))
 
 
 def _one_to_one(values: Column) -> Column:
@@ -110,10 +127,10 @@ def _runs(pairs: DataFrame, window: int) -> DataFrame:
                         bare(F.get("item_raw", p)).alias("ours"), bare(F.get("doc_raw", q)).alias("theirs"))
 
     def whole() -> Column:
-        """Starts of the windows whose words all agree in one of the templates."""
-        return F.filter(F.sequence(F.lit(0), F.size("words") - window), lambda w: (
-            F.forall(F.slice("words", w + 1, window), lambda x: x["same_plain"])
-            | F.forall(F.slice("words", w + 1, window), lambda x: x["same_named"])))
+        """Starts of the telling windows whose words all agree in one of the templates."""
+        agrees = lambda w, kind: (F.get(F.col("telling")[kind], w)
+                                  & F.forall(F.slice("words", w + 1, window), lambda x: x[f"same_{kind}"]))
+        return F.filter(F.sequence(F.lit(0), F.size("words") - window), lambda w: agrees(w, "plain") | agrees(w, "named"))
 
     def values(chosen) -> Column:
         slots = F.filter("words", lambda x: x["slot"] & chosen(x)
@@ -129,7 +146,7 @@ def _runs(pairs: DataFrame, window: int) -> DataFrame:
             .withColumn("values", values(lambda x: ~x["opens"])).where(_one_to_one(F.col("values")))
             .withColumn("words", agreeing).withColumn("windows", whole()).where(F.size("windows") > 0)
             .withColumn("exact", F.forall(values(lambda x: F.lit(True)), lambda v: v["ours"] == v["theirs"]))
-            .select("doc_id", "item_id", "text_hash", "shift", F.size("words").alias("n"), "windows", "values", "exact"))
+            .select("doc_id", "item_id", "text_hash", "shift", F.size("words").alias("n"), "n_telling", "windows", "values", "exact"))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
@@ -137,25 +154,34 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     """Pairs of documents and benchmark items that they contain.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored.  Returns
-    doc_id, item_id, share (of the item's windows found near each other in the document) and exact
-    (false if values were exchanged).  Words may be missing or added between the windows, up to half
-    the item's length.  Items shorter than ``window`` words are only found word for word.  Rows with a
-    null id or text match nothing; repeated rows count once.
+    doc_id, item_id, share (of the item's telling windows found near each other in the document) and exact
+    (false if values were exchanged).  A window is telling if at least half of its words are no placeholders, so
+    lists of numbers or names are no copies of each other.  Words may be missing or added between the
+    windows, up to half the item's length.  Items shorter than ``window`` words, and those of which
+    fewer than half the windows are telling, are only found word for word.  Rows with a null id or text
+    match nothing; repeated rows count once.
     """
-    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
-    wanted = _windows(items, "item_id", window).withColumnRenamed("at", "item_at")
+    items = (benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
+             .withColumn("item", F.xxhash64("item_id", "text")).withColumn("item_words", templates(F.col("text")))
+             .withColumn("telling", F.when(F.size("item_words.plain") >= window, F.struct(
+                 *(_telling(F.col(f"item_words.{kind}"), window).alias(kind) for kind in ("plain", "named")))))
+             .withColumn("n_telling", F.coalesce(F.size(F.filter("telling.plain", lambda x: x)), F.lit(0))))
+    items = stored(items, "benchmark_items")
+    by_template = F.coalesce((F.col("n_telling") > 0) & (2 * F.col("n_telling") >= F.size("telling.plain")), F.lit(False))
+    wanted = (_windows(items.where(by_template), ["item", "telling", "n_telling"], window)
+              .where(F.when(F.col("named"), F.get("telling.named", "at")).otherwise(F.get("telling.plain", "at")))
+              .select("item", "n_telling", F.col("at").alias("item_at"), "window").distinct())
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    found = _windows(docs, "doc_id", window).drop("n")
-    likely = (found.join(wanted, "window").groupBy("doc_id", "item_id")
-              .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"),
-                   (F.size(F.collect_set("item_at")) / (F.min("n") - window + 1)).alias("share"))
-              .where(F.col("share") >= least_share).drop("share"))
-
-    pairs = (likely.join(items.select("item_id", templates(F.col("text")).alias("item_words"),
-                                      raw_words(F.col("text")).alias("item_raw"),
-                                      F.xxhash64("text").alias("item_hash")).where(F.size("item_raw") >= window), "item_id")
+    likely = (_windows(docs, ["doc_id"], window).join(wanted, "window").groupBy("doc_id", "item", "n_telling")
+              .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"), F.count_distinct("item_at").alias("hits"))
+              .where(F.col("hits") >= least_share * F.col("n_telling")).select("doc_id", "item", "shifts"))
+
+    # A written table has a known size, so few pairs are broadcast and the texts stay where they are.
+    pairs = (stored(likely, "benchmark_pairs")
+             .join(items.select("item_id", "item", "item_words", "telling", "n_telling", raw_words(F.col("text")).alias("item_raw")), "item")
              .join(docs.select("doc_id", F.col("text").alias("doc_text")), "doc_id")
-             .select("doc_id", "item_id", "shifts", "item_words", "item_raw", F.xxhash64("item_hash", "doc_text").alias("text_hash"),
+             .select("doc_id", "item_id", "shifts", "item_words", "item_raw", "telling", "n_telling",
+                     F.xxhash64("item", "doc_text").alias("text_hash"),
                      templates(F.col("doc_text")).alias("doc_words"), raw_words(F.col("doc_text")).alias("doc_raw")))
     # Every run takes in those around it, longest first, whose values agree with what it has.
     near = (Window.partitionBy("doc_id", "item_id", "text_hash").orderBy(2 * F.col("shift") / F.col("n"))
@@ -170,8 +196,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
 
     copies = (_runs(pairs, window).withColumn("around", F.array_sort(around))
               .withColumn("copy", F.aggregate("around", F.struct("windows", "values", "exact"), take_in))
-              .select("doc_id", "item_id", (F.size("copy.windows") / (F.col("n") - window + 1)).alias("share"),
+              .select("doc_id", "item_id", (F.size("copy.windows") / F.col("n_telling")).alias("share"),
                       "copy.exact")
               .where(F.col("share") >= least_share))
-    return (copies.unionByName(_short_copies(docs, items, window))
+    return (copies.unionByName(_literal_copies(docs, items.where(~by_template), window))
             .groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("exact").alias("exact")))
