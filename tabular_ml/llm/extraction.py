@@ -8,6 +8,7 @@ grown on a few labelled pages keeps or drops each block.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -19,9 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span "
-                    "strike strong sub sup time tt u var wbr".split())
+                    "strike strong sub sup time tt u var wbr "
+                    # formulas
+                    "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow "
+                    "ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_SKIPPED = frozenset("script style template noscript textarea select button svg iframe object title math".split())
+_SKIPPED = frozenset("script style template noscript textarea select button svg iframe object title annotation annotation-xml".split())
 _BOILERPLATE_TAGS = frozenset("nav footer aside form head menu dialog".split())
 # Names in class, id and role attributes that mark what is not the article.
 _BOILERPLATE_NAMES = frozenset(
@@ -29,7 +33,8 @@ _BOILERPLATE_NAMES = frozenset(
     "cookie cookies disqus dialog footer form gdpr login menu modal nav navbar navigation newsletter notice popup "
     "promo promoted related reply replies search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split())
-_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""")
+# A quote opens a value only after an equals sign; elsewhere it is a character like any other.
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _SPACES = re.compile(r"\s+")
 
@@ -83,6 +88,7 @@ def text_blocks(html: str) -> list[Block]:
     inside: list[tuple[tuple, tuple]] = []
     wrappers: list[str] = []
     around: list[tuple] = []
+    open_tags: Counter[str] = Counter()  # tags on the stack, so that a stray end tag need not search it
     links, heading, at = 0, False, 0
 
     def close() -> None:
@@ -115,7 +121,7 @@ def text_blocks(html: str) -> list[Block]:
             continue
         closing, tag, attributes = (a or b or "" for a, b in zip(found.groups()[:3], found.groups()[3:], strict=True))
         tag, at = tag.lower(), found.end()
-        if tag in ("svg", "math") and attributes.endswith("/"):
+        if tag == "svg" and attributes.endswith("/"):
             continue
         if tag in _SKIPPED and not closing:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
@@ -128,13 +134,16 @@ def text_blocks(html: str) -> list[Block]:
         else:
             close()
             if closing:
-                depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-                if depth is not None:
-                    del stack[depth:]
+                while open_tags[tag]:
+                    ended = stack.pop()[0]
+                    open_tags[ended] -= 1
+                    if ended == tag:
+                        break
             elif tag not in _VOID:
                 _, marks, articles = stack[-1] if stack else ("", (), ())
                 if tag in ("p", "li", "td", "th", "dt", "dd", "option") and stack and stack[-1][0] == tag:
                     stack.pop()  # these end where the next one starts
+                    open_tags[tag] -= 1
                     _, marks, articles = stack[-1] if stack else ("", (), ())
                 if tag not in ("html", "body", "main") and _is_boilerplate(tag, attributes, bool(articles)):
                     marks = (*marks, len(wrappers))
@@ -143,6 +152,7 @@ def text_blocks(html: str) -> list[Block]:
                     articles = (*articles, len(around))
                     around.append(marks if tag == "main" else stack[-1][1] if stack else ())
                 stack.append((tag, marks, articles))
+                open_tags[tag] += 1
             heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6") and not closing
     close()
     _unmark_wrappers(blocks, inside, wrappers, around)
