@@ -92,9 +92,12 @@ def with_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     groups = (keyed.select("page_id", digest.alias("digest")).where("digest is not null")
               .groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n"))
               .where("n > 1 and keeper is not null").drop("n"))
-    return (keyed.withColumn("digest", digest).join(groups, "digest", "left")
-            .select("page_id", "url", "html",
-                    F.when(~F.col("page_id").eqNullSafe(F.col("keeper")), F.col("keeper")).alias("refers_to")))
+    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("keeper")), F.col("keeper"))
+    long = (keyed.withColumn("digest", digest).where("digest is not null").join(groups, "digest", "left")
+            .select("page_id", "url", "html", refers_to.alias("refers_to")))
+    # Short pages stay out of the join, where their null digests would all meet in one task.
+    short = keyed.where(F.octet_length("html") < least_bytes)
+    return long.unionByName(short.withColumn("refers_to", F.lit(None).cast(long.schema["refers_to"].dataType)))
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
