@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,15 +27,13 @@ def with_next(docs: DataFrame, apply: Callable[[pa.Table], pa.Table], schema: st
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, -(-size // RANGE_BYTES))
     cuts = rows.approxQuantile("doc_id", [i / count for i in range(1, count)], 0.1 / count) if count > 1 else []
-    cuts = sorted({int(c) for c in cuts})
-    # The number of cuts not above the id; a binary search keeps the expression shallow.
-    def search(low: int, high: int):
-        if low == high:
-            return F.lit(low)
-        middle = (low + high) // 2
-        return F.when(F.col("doc_id") < cuts[middle], search(low, middle)).otherwise(search(middle + 1, high))
-
-    keyed = rows.withColumn("run", search(0, len(cuts))).withColumn("tie", F.xxhash64("text"))
+    cuts = np.array(sorted({int(c) for c in cuts}), np.int64)
+
+    @F.pandas_udf("int")
+    def run_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, ids.to_numpy(), side="right").astype(np.int32))
+
+    keyed = rows.withColumn("run", run_of("doc_id")).withColumn("tie", F.xxhash64("text"))
     tops = sorted((r["run"], r["top"]["doc_id"], r["top"]["tie"]) for r in
                   keyed.groupBy("run").agg(F.max(F.struct("doc_id", "tie")).alias("top")).collect())
     above = [run for run, _, _ in tops[1:] + tops[:1]]  # the run that ends just before this one begins
