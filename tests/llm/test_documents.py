@@ -6,8 +6,10 @@ import itertools
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
+from tabular_ml.llm import neighbours
 from tabular_ml.llm.decontamination import contaminated_documents
 from tabular_ml.llm.imatch import add_fingerprints
 from tabular_ml.llm.jaccard_join import similar_documents
@@ -139,6 +141,15 @@ def test_a_changed_first_word_does_not_hide_a_copy(spark):
     assert leaks(spark, [(1, item.replace("The cat", "A cat"))], [(7, item)]) == [(1, 7, False)]
 
 
+def test_lists_and_capitals_are_no_copies_of_each_other(spark):
+    series = "What comes next: 1, 2, 4, 8, 16, 32, 64, 128, 256, 512?"
+    items = [(7, "THE OLD MAN WENT HOME AFTER THE LONG WAR WAS OVER"), (8, series), (9, "Anna Ben Carl Dora Emil Fritz Gustav Hans Ida")]
+    docs = [(1, "PLEASE KEEP ALL DOORS SHUT WHEN THE LIFT IS NOT IN USE TODAY"), (2, "The yields were: 3, 9, 4, 7, 16, 30, 61, 12, 25, 51?"),
+            (3, f"He asked. {series} Nobody knew."), (4, "the old man went home after the long war was over"), (5, "3 " * 4000),
+            (6, "What comes next: 1, 2, 4, 8, 16, 32, 64, 128, 256, 513?"), (7, "Maria Nina Otto Paul Quinn Rosa Sven Tom Udo")]
+    assert leaks(spark, docs, items) == [(3, 8, True), (4, 7, True)]
+
+
 def test_short_questions_are_found_word_for_word_only(spark):
     items = [(7, "What is 3 + 0.5?"), (8, "Who wrote Faust?"), (9, " "), (9, "?"), (7, "What is the sum of all the first ten odd numbers?")]
     docs = [(1, "He asked:\n'what is  3 + 0.5?' and left"), (2, "What is 3 - 0.5?"), (3, "What is 3 + 5?"), (4, "who wrote Faust"),
@@ -151,3 +162,15 @@ def test_equal_texts_have_equal_fingerprints(spark):
              add_fingerprints(spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, "d e f"), (4, None), (5, "")],
                                                     "doc_id long, text string")).collect()}
     assert found[1] == found[2] != found[3] and found[4] == found[5]
+
+
+def test_every_document_meets_the_next_one_in_many_runs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "RANGE_BYTES", 40)
+    rows = [(i * 3 % 101, f"text {i}") for i in range(101)]
+
+    def pairs(run):
+        ids = run.column("doc_id")
+        return pa.table({"doc_id": ids[:-1], "next": ids[1:]})
+
+    found = neighbours.with_next(table(spark, rows), pairs, "doc_id long, next long").collect()
+    assert sorted(map(tuple, found)) == [(i, (i - 1) % 101) for i in range(101)]
