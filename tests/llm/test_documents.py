@@ -12,7 +12,7 @@ import pytest
 from tabular_ml.llm import neighbours
 from tabular_ml.llm.decontamination import contaminated_documents
 from tabular_ml.llm.imatch import add_fingerprints
-from tabular_ml.llm.jaccard_join import similar_documents
+from tabular_ml.llm.jaccard_join import _part_by_pivots, similar_documents
 from tabular_ml.llm.substring_dedup import levels, remove_repeats
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -174,3 +174,12 @@ def test_every_document_meets_the_next_one_in_many_runs(spark, monkeypatch):
 
     found = neighbours.with_next(table(spark, rows), pairs, "doc_id long, next long").collect()
     assert sorted(map(tuple, found)) == [(i, (i - 1) % 101) for i in range(101)]
+
+
+def test_unrelated_documents_are_not_copied_to_every_region(spark):
+    draw = random.Random(5)
+    rows = [(7, i, b"".join(x.to_bytes(8, "little") for x in sorted(draw.sample(range(1 << 62), 50)))) for i in range(60)]
+    regions = spark.createDataFrame(rows, "region long, doc_id long, shingles binary")
+    parted, links = _part_by_pivots(regions, 16, 80)
+    assert parted.count() == parted.select("doc_id").distinct().count() == 60 - 16
+    assert links.where("a != b").isEmpty()
