@@ -13,7 +13,8 @@ from tabular_ml.functions.stats import chi2_upper_tail
 from tabular_ml.operators.metrics import binned_auc, exact_auc
 from tabular_ml.operators.sampling import pick_smallest
 from tabular_ml.operators.selection import approx_slot_cardinality, chi_square, chi_square_encoded, slice_slots
-from tabular_ml.session import scale_settings, work_root
+from tabular_ml.plans.encoding import preprocess_churn
+from tabular_ml.session import scale_settings, spread_vectors, work_root
 from tabular_ml.sources.csv_io import read_churn_csv, write_churn_csv_files
 from tabular_ml.sources.tables import CHURN_SCHEMA, UPDATES_SCHEMA
 from tabular_ml.streaming.updates import CustomerTable
@@ -133,3 +134,16 @@ def test_csv_keeps_line_breaks_quotes_and_outer_spaces(spark, scratch):
 def test_partition_count_stays_workable_for_large_inputs():
     counts = [int(scale_settings(size)["spark.sql.shuffle.partitions"]) for size in (10 ** 9, 10 ** 12, 10 ** 14)]
     assert counts[0] == 200 and 7000 < counts[1] < 8000 and 70_000 < counts[2] < 90_000
+
+
+def test_wide_vectors_are_dealt_to_more_tasks(spark):
+    rows = spark.range(1000).coalesce(1)
+    assert spread_vectors(rows, 10, "id", task_bytes=100_000).rdd.getNumPartitions() == 1
+    wide = spread_vectors(rows, 100, "id", task_bytes=100_000)
+    assert wide.rdd.getNumPartitions() == 8 and wide.distinct().count() == 1000
+
+
+@pytest.mark.parametrize("job", [preprocess_churn])
+def test_encoding_jobs_reduce_the_extract_once(spark, data_root, capsys, job):
+    job(spark, f"{data_root}/sf0.001").explain()
+    assert "Aggregate" not in capsys.readouterr().out
