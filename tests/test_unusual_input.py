@@ -13,7 +13,7 @@ from tabular_ml.functions.stats import chi2_upper_tail
 from tabular_ml.operators.metrics import binned_auc, exact_auc
 from tabular_ml.operators.sampling import pick_smallest
 from tabular_ml.operators.selection import approx_slot_cardinality, chi_square, chi_square_encoded, slice_slots
-from tabular_ml.plans.encoding import one_hot, preprocess_churn
+from tabular_ml.plans.encoding import one_hot, preprocess_churn, strict_holdout_preprocess
 from tabular_ml.session import scale_settings, spread_vectors, work_root
 from tabular_ml.sources.csv_io import read_churn_csv, write_churn_csv_files
 from tabular_ml.sources.tables import CHURN_SCHEMA, UPDATES_SCHEMA
@@ -143,7 +143,7 @@ def test_wide_vectors_are_dealt_to_more_tasks(spark):
     assert wide.rdd.getNumPartitions() == 8 and wide.distinct().count() == 1000
 
 
-@pytest.mark.parametrize("job", [preprocess_churn, one_hot])
+@pytest.mark.parametrize("job", [preprocess_churn, one_hot, strict_holdout_preprocess])
 def test_encoding_jobs_reduce_the_extract_once(spark, data_root, capsys, job):
     job(spark, f"{data_root}/sf0.001").explain()
     assert "Aggregate" not in capsys.readouterr().out
