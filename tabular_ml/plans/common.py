@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabular_ml.operators.encoding import Encoding, fit_encoding
 from tabular_ml.operators.extract import current_rows
 from tabular_ml.operators.sampling import fold_of, split_part
-from tabular_ml.session import new_work_dir
+from tabular_ml.session import materialized, new_work_dir, spread_vectors
 from tabular_ml.sources.tables import read_table
 
 
@@ -54,9 +54,12 @@ def prepare(rows: DataFrame, encoding: Encoding | None = None, persist: bool = T
 
     Fitting and tuning read the encoded table many times, so it is written once as a table
     in the shared work folder (cutting its lineage: a lost executor re-reads those files
-    instead of re-running the extract aggregation), its partitions are sized by bytes as it is
-    read, and it is cached.  Call ``release`` when done.
+    instead of re-running the extract aggregation), its partitions are sized by the vectors' bytes,
+    and it is cached.  The rows are written first, as fitting the encoding reads them too.  Call
+    ``release`` when done.
     """
+    if persist:
+        rows = materialized(rows, "labelled")
     enc = encoding or fit_encoding(rows)
     encoded = (enc.transform(rows)
                .select("customerID", enc.features_col, "label",
@@ -66,7 +69,7 @@ def prepare(rows: DataFrame, encoding: Encoding | None = None, persist: bool = T
         spark = rows.sparkSession
         path = new_work_dir(spark, "encoded")
         encoded.write.parquet(path)
-        encoded = spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+        encoded = spread_vectors(spark.read.parquet(path), enc.width).persist(StorageLevel.MEMORY_AND_DISK)
         encoded.count()
     return Prepared(rows, enc, encoded)
 
