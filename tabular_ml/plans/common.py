@@ -62,7 +62,7 @@ def prepare(rows: DataFrame, encoding: Encoding | None = None, persist: bool = T
 
     Fitting and tuning read the encoded table many times, so it is written once as a table
     in the shared work folder (cutting its lineage: a lost executor re-reads those files
-    instead of re-running the extract aggregation), its partitions are sized by the vectors' bytes,
+    instead of re-running the extract aggregation), its partitions are sized by the filled slots of its vectors,
     and it is cached.  The rows are written first, as fitting the encoding reads them too.  Call
     ``release`` when done.  With ``trees`` the table also has the binned vectors that tree models are fitted on.
     """
@@ -79,7 +79,9 @@ def prepare(rows: DataFrame, encoding: Encoding | None = None, persist: bool = T
         spark = rows.sparkSession
         path = new_work_dir(spark, "encoded")
         encoded.write.parquet(path)
-        encoded = spread_vectors(spark.read.parquet(path), enc.width).persist(StorageLevel.MEMORY_AND_DISK)
+        # Vectors are stored sparse: a filled slot for each column, however many slots there are.
+        filled = 4 * (len(enc.text_columns) + len(enc.numeric_columns))
+        encoded = spread_vectors(spark.read.parquet(path), filled).persist(StorageLevel.MEMORY_AND_DISK)
         encoded.count()
     return Prepared(rows, enc, encoded, bins)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabular_ml.operators import trees
 from tabular_ml.operators.metrics import exact_auc
 from tabular_ml.operators.models import make_estimator, positive_probability
+from tabular_ml.plans import common
 from tabular_ml.plans.common import labelled_rows, prepare
 
 
@@ -72,3 +73,11 @@ def test_numbers_have_at_most_32_bins_and_few_values_one_each(prepared):
     numbers = prepared.encoded.select(F.slice(vector_to_array("binned"), -4, 4).alias("x"))
     n = numbers.agg(*[F.countDistinct(F.col("x")[i]) for i in range(4)]).first()
     assert n[0] == 2 and all(20 <= k <= 32 for k in n[1:])
+
+
+def test_partitions_of_the_encoded_table_follow_rows_not_slots(spark, prepared, monkeypatch):
+    asked = []
+    monkeypatch.setattr(common, "spread_vectors", lambda df, width: asked.append(width) or df)
+    for rows in (prepared.rows, prepared.rows.withColumn("InternetService", F.col("customerID"))):
+        common.prepare(rows).release()
+    assert asked[0] == asked[1]
