@@ -137,6 +137,17 @@ def fit_encoding(df: DataFrame, text_columns: list[str] = TEXT_FEATURES,
     return build_encoding(labels, text_columns, numeric_columns, fill_values, df, features_col)
 
 
+def without_slot_names(df: DataFrame, vector_col: str) -> DataFrame:
+    """Drop the names of a vector column's slots and keep their kinds.
+
+    The names hold every category.  Spark sends them along with each task and job on the column.
+    """
+    known = df.schema[vector_col].metadata.get("ml_attr", {})
+    kinds = {kind: [{"idx": slot["idx"]} for slot in slots] for kind, slots in known.get("attrs", {}).items()}
+    return df.withColumn(vector_col, F.col(vector_col).alias(vector_col, metadata={
+        "ml_attr": {"attrs": kinds, "num_attrs": known["num_attrs"]}} if kinds else {}))
+
+
 def as_array(df: DataFrame, vector_col: str = "features", out_col: str | None = None) -> DataFrame:
     """Replace (or add) a vector column by an array<double> column."""
     return df.withColumn(out_col or vector_col, vector_to_array(F.col(vector_col)))

@@ -56,18 +56,24 @@ def fit_bins(encoding: Encoding, rows: DataFrame, bins: int = MAX_BINS) -> Pipel
     parts = ["*"]
     # The encoding's first stage fills missing numbers.
     for name, bounds in zip(numbers, _thresholds(encoding.pipeline.stages[0].transform(rows), numbers, bins)):
-        above = [f"CAST(`{name}` > CAST('{b!r}' AS DOUBLE) AS INT)" for b in bounds]
+        # One lambda over a constant array: a comparison for each threshold makes a method too long to be compiled.
+        ascending = f"CAST(array({', '.join(repr(repr(b)) for b in bounds)}) AS array<double>)"
         # Missing numbers stay missing.
-        parts.append(f"CAST({' + '.join([*above, f'0 * CAST(`{name}` IS NULL AS INT)'])} AS DOUBLE) AS `{name}__bin`")
+        parts.append(f"IF(`{name}` IS NULL, NULL, CAST(size(filter({ascending}, b -> `{name}` > b)) AS DOUBLE)) AS `{name}__bin`")
     return PipelineModel(stages=[
         SQLTransformer(statement=f"SELECT {', '.join(parts)} FROM __THIS__"),
         VectorAssembler(inputCols=[*inputs[:split], *(f"{name}__bin" for name in numbers)],
                         outputCol=BINNED_COL, handleInvalid="keep")])
 
 
-def alike_rows(rows: DataFrame, features_col: str = BINNED_COL, label_col: str = "label") -> DataFrame:
-    """(features, label, weight): each distinct combination and its number of rows."""
-    return rows.groupBy(features_col, label_col).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+def alike_rows(rows: DataFrame, features_col: str = BINNED_COL, label_col: str = "label",
+               by: list[str] | tuple = ()) -> DataFrame:
+    """(by..., features, label, weight): each distinct combination and its number of rows.
+
+    Rows that were counted before have a ``weight``, which is summed.
+    """
+    weight = F.sum("weight") if "weight" in rows.columns else F.count(F.lit(1)).cast("double")
+    return rows.groupBy(*by, features_col, label_col).agg(weight.alias("weight"))
 
 
 def bootstrap_counts(weight: Column, identity: Column, trees: int, seed: int) -> Column:

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabular_ml.operators.encoding import Encoding, fit_encoding
+from tabular_ml.operators.encoding import Encoding, fit_encoding, without_slot_names
 from tabular_ml.operators.extract import current_rows
 from tabular_ml.operators.sampling import fold_of, split_part
 from tabular_ml.operators.trees import BINNED_COL, fit_bins
@@ -78,6 +78,8 @@ def prepare(rows: DataFrame, encoding: Encoding | None = None, persist: bool = T
     if persist:
         spark = rows.sparkSession
         path = new_work_dir(spark, "encoded")
+        for vector in [enc.features_col, *([BINNED_COL] if trees else [])]:
+            encoded = without_slot_names(encoded, vector)
         encoded.write.parquet(path)
         # Vectors are stored sparse: a filled slot for each column, however many slots there are.
         filled = 4 * (len(enc.text_columns) + len(enc.numeric_columns))

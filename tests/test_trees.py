@@ -81,3 +81,15 @@ def test_partitions_of_the_encoded_table_follow_rows_not_slots(spark, prepared,
     for rows in (prepared.rows, prepared.rows.withColumn("InternetService", F.col("customerID"))):
         common.prepare(rows).release()
     assert asked[0] == asked[1]
+
+
+def test_encoded_vectors_do_not_carry_category_names(prepared):
+    for vector in ("features", "binned"):
+        known = prepared.encoded.schema[vector].metadata["ml_attr"]
+        assert known["num_attrs"] == prepared.encoding.width == sum(map(len, known["attrs"].values()))
+        assert "DSL" not in str(known)
+
+
+def test_bins_are_one_short_expression_for_each_number(prepared):
+    statement = prepared.bins.stages[0].getStatement()
+    assert statement.count("` > ") == len(prepared.encoding.numeric_columns)
