@@ -7,9 +7,10 @@ import random
 import re
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from tabular_ml.llm import neighbours
+from tabular_ml.llm import jaccard_join, neighbours
 from tabular_ml.llm.decontamination import contaminated_documents
 from tabular_ml.llm.imatch import add_fingerprints
 from tabular_ml.llm.jaccard_join import _part_by_pivots, similar_documents
@@ -183,3 +184,14 @@ def test_unrelated_documents_are_not_copied_to_every_region(spark):
     parted, links = _part_by_pivots(regions, 16, 80)
     assert parted.count() == parted.select("doc_id").distinct().count() == 60 - 16
     assert links.where("a != b").isEmpty()
+
+
+def test_shingles_are_found_in_small_parts_of_a_batch(monkeypatch):
+    texts = pa.array([None, "", "one two", *(f"Word{i} is followed by word{i * 7 % 11} and some more" for i in range(300)), "a\tb c d e f"])
+    whole, seen, words = jaccard_join._shingles(texts, 4), [], jaccard_join.words
+    monkeypatch.setattr(jaccard_join, "TEXT_BYTES", 1000)
+    monkeypatch.setattr(jaccard_join, "words", lambda column, **kw: seen.append(pc.sum(pc.binary_length(column)).as_py()) or words(column, **kw))
+    for a, b in zip(whole, jaccard_join.shingle_sets(texts, 4), strict=True):
+        assert a.tolist() == b.tolist()
+    assert len(seen) > 10 and max(seen) <= 1000
+    assert [x.tolist() for x in jaccard_join.shingle_sets(texts[:0], 4)] == [[], [0]]
