@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tabular_ml.operators import trees
+from tabular_ml.operators import trees, tuning
 from tabular_ml.operators.metrics import exact_auc
 from tabular_ml.operators.models import make_estimator, positive_probability
 from tabular_ml.plans import common
@@ -93,3 +93,17 @@ def test_encoded_vectors_do_not_carry_category_names(prepared):
 def test_bins_are_one_short_expression_for_each_number(prepared):
     statement = prepared.bins.stages[0].getStatement()
     assert statement.count("` > ") == len(prepared.encoding.numeric_columns)
+
+
+def test_tree_models_of_all_folds_share_one_count_of_alike_rows(prepared, monkeypatch):
+    calls = []
+    count = tuning.alike_rows
+    monkeypatch.setattr(tuning, "alike_rows", lambda *args, **kw: calls.append(kw) or count(*args, **kw))
+    train, tree = prepared.train(), tuning.Candidate("decision_tree", "maxDepth", 3.0)
+    shared = tuning.cross_validated_scores(train, [tree], folds=2).collect()
+    assert len(calls) == 1
+    for row in shared:
+        model = tree.fit(train.where(F.col("fold") != row["fold"]))
+        held_out = model.transform(train.where(F.col("fold") == row["fold"])).withColumn("p", positive_probability())
+        assert row["auc"] == pytest.approx(exact_auc(held_out, "p", "label").first()["auc"], abs=1e-12)
+        assert row["n_eval"] == held_out.count()
