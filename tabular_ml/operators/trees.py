@@ -2,32 +2,30 @@
 
 Trees split numbers at no more than 31 thresholds, so rows whose numbers lie between the same
 thresholds and whose categories and label agree are alike to them.  Counting alike rows first is
-exact.  It leaves about as many rows as there are combinations, however large the table.  Spark's
-trees keep a number for every slot of every row, and rare categories add slots as a table grows.
+exact.  It leaves about as many rows as there are combinations, however large the table.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import math
 
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml import PipelineModel, PredictionModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabular_ml.operators import growing
 from tabular_ml.operators.encoding import Encoding
 from tabular_ml.operators.models import make_estimator
 from tabular_ml.session import materialized, spread_vectors
 
 BINNED_COL = "binned"
 MAX_BINS = 32
-# Bytes of dense vectors per task: trees pass over them once for every level.
-TASK_BYTES = 64 * 1024 * 1024
-# Trees of one forest that are grown at once.
-TREES_AT_ONCE = 8
+# Numbers kept for an alike row, and their bytes per task: trees pass over them once for every level.
+ROW_NUMBERS = 8
+TASK_BYTES = 4 * 1024 * 1024
 # Bytes of dense vectors up to which a forest is grown on the rows themselves, all trees in one pass.
 FOREST_BYTES = 1024 * 1024 * 1024
 
@@ -91,25 +89,45 @@ def bootstrap_counts(weight: Column, identity: Column, trees: int, seed: int) ->
     return draw(weight, identity)
 
 
-def _fit_forest(estimator, alike: DataFrame) -> RandomForestClassificationModel:
-    """A forest whose every tree has its own bootstrap sample of the rows behind ``alike``."""
-    count, seed = estimator.getNumTrees(), estimator.getSeed()
+def grown_by_spark(estimator, rows: DataFrame, width: int, forest_bytes: int = FOREST_BYTES) -> bool:
+    """Whether Spark itself fits ``estimator``: a forest on few enough ``rows`` with vectors of ``width`` slots."""
+    return estimator.hasParam("numTrees") and estimator.getBootstrap() and rows.count() * width * 4 <= forest_bytes
 
-    def grow(i: int):
-        drawn = alike.withColumn("weight", F.col("drawn")[i]).where(F.col("weight") > 0)
-        return estimator.copy({estimator.numTrees: 1, estimator.bootstrap: False, estimator.seed: seed + i}).fit(drawn)
 
-    with ThreadPoolExecutor(TREES_AT_ONCE) as pool:
-        grown = list(pool.map(grow, range(count)))
-    context = alike.sparkSession.sparkContext
-    classes = context._jvm.org.apache.spark.ml.classification
-    trees = context._gateway.new_array(classes.DecisionTreeClassificationModel, count)
-    for i, model in enumerate(grown):
-        trees[i] = model.trees[0]._java_obj
-    forest = estimator._copyValues(
-        RandomForestClassificationModel(classes.RandomForestClassificationModel(trees, grown[0].numFeatures, 2)))
-    forest._transfer_params_to_java()
-    return forest
+def fit_alike(estimators: list, alike: DataFrame, width: int, fold_col: str | None = None,
+              folds: list[int | None] | tuple = (None,)) -> dict[tuple[int, int | None], PredictionModel]:
+    """Models of all ``estimators`` for each left-out fold, by the estimator's number and the fold.
+
+    ``estimators`` are of one family and differ only in depth or in the number of trees or rounds.  A smaller
+    model is the beginning of the largest, so only that is grown, for all folds at once.
+    """
+    one = estimators[0]
+    features, label, seed = one.getFeaturesCol(), one.getLabelCol(), one.getSeed()
+    depth = max(e.getMaxDepth() for e in estimators)
+    boosted, forest = one.hasParam("stepSize"), one.hasParam("numTrees")
+    count = max(e.getNumTrees() for e in estimators) if forest else 1
+    if forest:
+        identity = F.xxhash64(features, label, *([fold_col] if fold_col else []))
+        alike = alike.withColumn("drawn", bootstrap_counts(F.col("weight"), identity, count, seed))
+    alike = spread_vectors(materialized(alike, "alike"), ROW_NUMBERS, features, TASK_BYTES)
+    blocks = growing.packed(alike, features, label, fold_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        top = growing.top_bins(blocks, width)
+        if boosted:
+            grown = growing.boost(blocks, list(folds), top, depth, max(e.getMaxIter() for e in estimators), one.getStepSize())
+        else:
+            trees = [growing.Tree(fold=fold, draw=i if forest else None) for fold in folds for i in range(count)]
+            growing.grow(blocks, trees, top, depth, tried=math.ceil(math.sqrt(width)) if forest else None, seed=seed)
+            grown = [trees[i:i + count] for i in range(0, len(trees), count)]
+    finally:
+        blocks.unpersist()
+    made, models = growing.SparkTrees(alike.sparkSession, width), {}
+    for fold, trees in zip(folds, grown, strict=True):
+        for i, e in enumerate(estimators):
+            size = e.getMaxIter() if boosted else e.getNumTrees() if forest else 1
+            build = made.regressor if boosted else made.classifier
+            models[i, fold] = made.model(e, [build(tree, e.getMaxDepth()) for tree in trees[:size]])
+    return models
 
 
 def fit_trees(estimator, rows: DataFrame, forest_bytes: int = FOREST_BYTES, counted: DataFrame | None = None):
@@ -122,22 +140,10 @@ def fit_trees(estimator, rows: DataFrame, forest_bytes: int = FOREST_BYTES, coun
     """
     features, label = estimator.getFeaturesCol(), estimator.getLabelCol()
     first = rows.select(features).first()
-    if first is None:
-        return estimator.fit(rows)
-    width = first[0].size
-    forest = estimator.hasParam("bootstrap") and estimator.getOrDefault("bootstrap")
-    if forest and rows.count() * width * 4 <= forest_bytes:
+    if first is None or grown_by_spark(estimator, rows, first[0].size, forest_bytes):
         return estimator.fit(rows)
     alike = alike_rows(rows if counted is None else counted, features, label)
-    if forest:
-        alike = alike.withColumn("drawn", bootstrap_counts(
-            F.col("weight"), F.xxhash64(features, label), estimator.getNumTrees(), estimator.getSeed()))
-    alike = spread_vectors(materialized(alike, "alike"), width, features, TASK_BYTES).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        estimator = estimator.copy({estimator.weightCol: "weight"})
-        return _fit_forest(estimator, alike) if forest else estimator.fit(alike)
-    finally:
-        alike.unpersist()
+    return fit_alike([estimator], alike, first[0].size)[0, None]
 
 
 def fit_family(family: str, rows: DataFrame, seed: int = 42, counted: DataFrame | None = None, **overrides):

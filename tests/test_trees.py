@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tabular_ml.operators import trees, tuning
+from tabular_ml.operators import growing, trees, tuning
 from tabular_ml.operators.metrics import exact_auc
 from tabular_ml.operators.models import make_estimator, positive_probability
 from tabular_ml.plans import common
@@ -107,3 +109,25 @@ def test_tree_models_of_all_folds_share_one_count_of_alike_rows(prepared, monkey
         held_out = model.transform(train.where(F.col("fold") == row["fold"])).withColumn("p", positive_probability())
         assert row["auc"] == pytest.approx(exact_auc(held_out, "p", "label").first()["auc"], abs=1e-12)
         assert row["n_eval"] == held_out.count()
+
+
+def test_forests_of_all_folds_and_sizes_are_grown_together(prepared, monkeypatch):
+    levels = []
+    grow = growing.grow
+    monkeypatch.setattr(growing, "grow", lambda blocks, grown, *rest, **kw: levels.append(len(grown)) or grow(blocks, grown, *rest, **kw))
+    sizes = [make_estimator("random_forest", features_col="binned", numTrees=n) for n in (2, 8)]
+    counted = trees.alike_rows(prepared.train(), by=["fold"])
+    models = trees.fit_alike(sizes, counted, prepared.encoding.width, "fold", range(2))
+    assert levels == [2 * 8] and len(models) == 4
+    text = lambda model: [t.toDebugString.split("\n", 1)[1] for t in model.trees]
+    assert text(models[0, 1]) == text(models[1, 1])[:2] and text(models[1, 0]) != text(models[1, 1])
+    held_out = models[1, 0].transform(prepared.train().where("fold = 0")).withColumn("p", positive_probability())
+    assert exact_auc(held_out, "p", "label").first()["auc"] > 0.7
+
+
+def test_packed_rows_hold_only_filled_slots(spark):
+    rows = spark.createDataFrame([(Vectors.sparse(100000, {7: 1.0, 99999: 3.0}), 1.0, 2.0), (Vectors.dense([0.0, 5.0]), 0.0, 1.0)],
+                                 ["binned", "label", "weight"]).coalesce(1)
+    row = growing.packed(rows, "binned", "label").first()
+    assert np.frombuffer(row["slots"], np.int32).tolist() == [7, 99999, 0, 1]
+    assert np.frombuffer(row["bins"], np.int32).tolist() == [1, 3, 0, 5]
